@@ -7,11 +7,12 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from stayframe.functions.dates import strip_ws
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _nfc_upper(s: pd.Series) -> pd.Series:
     def clean(v):
         if v is None:

@@ -15,7 +15,6 @@ MONTH_NAMES = [
 # occupancy report counts it.
 DAYS_IN_MONTH_NO_LEAP = [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
 
-_WS = "[ \\t\\r\\n]"
 ISO_DAY = "^(\\d{4}-\\d{2}-\\d{2})( \\d{1,2}:\\d{2}(:\\d{2}(\\.\\d+)?)?)?$"
 DASH_DAY = "^\\d{1,2}-\\d{1,2}-\\d{4}$"
 SLASH_DAY = "^\\d{1,2}/\\d{1,2}/\\d{4}$"
@@ -26,7 +25,7 @@ MONTH_YEAR = "^([A-Za-z]+) (\\d{4})$"
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing blanks, tabs and line breaks."""
-    return F.regexp_replace(c, f"^{_WS}+|{_WS}+$", "")
+    return F.trim(c, F.lit(" \t\r\n"))
 
 
 def parse_day_text(c: Column) -> Column:
@@ -34,10 +33,12 @@ def parse_day_text(c: Column) -> Column:
 
     Accepts 'yyyy-MM-dd' with an optional time, and day-first 'd-M-yyyy' or
     'd/M/yyyy' with one- or two-digit day and month. Impossible dates are null.
+    Pass an already stripped column (see :func:`strip_ws`) when the text is
+    used elsewhere too, so it is stripped once.
     """
     t = strip_ws(c)
     return (
-        F.when(t.rlike(ISO_DAY), F.try_to_date(F.regexp_extract(t, ISO_DAY, 1), "yyyy-MM-dd"))
+        F.when(t.rlike(ISO_DAY), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
         .when(t.rlike(DASH_DAY), F.try_to_date(t, "d-M-yyyy"))
         .when(t.rlike(SLASH_DAY), F.try_to_date(t, "d/M/yyyy"))
     )
@@ -55,7 +56,7 @@ def parse_ledger_date(c: Column) -> Column:
         F.lower(F.regexp_extract(t, MONTH_YEAR, 1)),
     )
     return (
-        F.when(t.rlike(ISO_DAY), F.try_to_date(F.regexp_extract(t, ISO_DAY, 1), "yyyy-MM-dd"))
+        F.when(t.rlike(ISO_DAY), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
         .when(t.rlike(SLASH_DAY), F.try_to_date(t, "d/M/yyyy"))
         .when(t.rlike(YEAR_MONTH), F.try_to_date(F.concat(t, F.lit("-1")), "yyyy-M-d"))
         .when(

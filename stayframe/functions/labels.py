@@ -2,51 +2,29 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from stayframe.functions.dates import strip_ws
 
 
-@F.pandas_udf(StringType())
-def _nfc_upper(s: pd.Series) -> pd.Series:
-    def clean(v):
-        if v is None:
-            return None
-        return unicodedata.normalize("NFC", v).upper()
-
-    return s.map(clean)
+def nfc(c: Column) -> Column:
+    """Unicode NFC form of a string, computed in the JVM.
 
-
-def _blank_to_null(c: Column) -> Column:
-    t = strip_ws(c)
-    return F.when(F.length(t) > 0, t)
+    Spark has no normalisation function of its own, but it ships ICU4J for
+    its collations; ``reflect`` calls ICU's composing normaliser per value,
+    so labels never leave the executor JVM.
+    """
+    return F.when(
+        c.isNotNull(),
+        F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False)),
+    )
 
 
-def clean_labels(df: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add cleaned copies of label columns: trimmed, NFC-normalised, upper-cased, empty as null.
+def clean_label(c: Column) -> Column:
+    """Trimmed, NFC-normalised, upper-cased label; empty text becomes null.
 
-    ``columns`` maps an output column to its raw source column. Spark has no
-    Unicode normaliser, so only the distinct raw labels go through Python: they
-    form a small lookup table that is joined back, which Spark broadcasts once
-    it sees its size. The fact rows never leave the JVM.
+    'Séminaire ' (decomposed accent) and 'SÉMINAIRE' give the same label.
     """
-    raw = [F.col(src) for src in columns.values()]
-    lookup = (
-        df.select(F.explode(F.array(*raw)).alias("raw_label"))
-        .where(F.col("raw_label").isNotNull())
-        .distinct()
-        .withColumn("clean_label", _blank_to_null(_nfc_upper(F.col("raw_label"))))
-    )
-    out = df
-    for dst, src in columns.items():
-        look = lookup.select(
-            F.col("raw_label").alias(f"__raw_{dst}"), F.col("clean_label").alias(f"__clean_{dst}")
-        )
-        out = out.join(look, out[src] == look[f"__raw_{dst}"], "left").drop(f"__raw_{dst}")
-        out = out.withColumnRenamed(f"__clean_{dst}", dst)
-    return out
+    t = strip_ws(F.upper(nfc(c)))
+    return F.when(F.length(t) > 0, t)

@@ -81,12 +81,10 @@ def compare_years(stays: DataFrame, hotels: DataFrame, first: int = 2024, second
     and the two years are set side by side. A year without rows gives 0 for
     totals and null for averages and rates.
     """
-    years = stays.where(
-        (F.col("day") >= F.make_date(F.lit(first), F.lit(1), F.lit(1)))
-        & (F.col("day") < F.make_date(F.lit(second + 1), F.lit(1), F.lit(1)))
-        & F.col("year").isin(first, second)
-    )
-    daily = years.groupBy(HOTEL, "year", "day").agg(
+    # Every year is summed and the two compared years are picked from the small
+    # per-year table: a filter on the stay day would be copied by the optimizer
+    # onto every extract line ahead of the day lookup.
+    daily = stays.groupBy(HOTEL, "year", "day").agg(
         sum0(F.col("n_rooms")).alias("rooms"),
         sum0(F.col("n_customers")).alias("customers"),
         money_sum0(F.col("ca_room")).alias("revenue"),
@@ -111,6 +109,7 @@ def compare_years(stays: DataFrame, hotels: DataFrame, first: int = 2024, second
         )
     )
     wide = yearly.groupBy(HOTEL).agg(
+        F.count(F.when(F.col("year").isin(first, second), True)).alias("_n_years"),
         *[
             F.max(F.when(F.col("year") == y, F.col(m).cast("double"))).alias(f"{m}__{y}")
             for m in COMPARED_METRICS
@@ -124,7 +123,7 @@ def compare_years(stays: DataFrame, hotels: DataFrame, first: int = 2024, second
         if m in _TOTALS:
             a, b = F.coalesce(a, F.lit(0.0)), F.coalesce(b, F.lit(0.0))
         entries.append(F.struct(F.lit(m).alias("metric"), a.alias(v1), b.alias(v2)))
-    long = wide.select(HOTEL, F.inline(F.array(*entries)))
+    long = wide.where(F.col("_n_years") > 0).select(HOTEL, F.inline(F.array(*entries)))
     change = F.col(v2) - F.col(v1)
     return long.select(
         HOTEL,

@@ -52,14 +52,7 @@ def stay_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stay_parse_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
-
-    from stayframe.functions.dates import parse_day_text
-
-    texts = read_table(spark, data_dir, "extract_rows").select(F.col("day").alias("day_text"))
-    return texts.where(F.col("day_text").isNotNull()).distinct().select(
-        "day_text", parse_day_text(F.col("day_text")).alias("day")
-    )
+    return extracts.day_lookup(read_table(spark, data_dir, "extract_rows"))
 
 
 def landing_validate(spark: SparkSession, data_dir: str) -> DataFrame:

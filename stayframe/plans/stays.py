@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayframe.operators import current as cur
+from stayframe.operators import forecast_model
 from stayframe.operators import reports, stay_metrics
 from stayframe.sources import deliveries, extracts
 from stayframe.sources.tables import read_table
@@ -125,3 +126,7 @@ def monthly_yoy_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_ratio_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_ratio_report(current(spark, data_dir), hotels(spark, data_dir), (2023, 2024, 2025))
+
+
+def daily_revenue_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast_model.forecast(current(spark, data_dir), 30)

@@ -17,10 +17,12 @@ the write and the checkpoint commit) gives the same tables:
 
 * the stays table is appended per batch into its own ``ingest_batch``
   partition, overwritten dynamically, so a retried batch replaces itself;
-* the current view and the monthly summary are upserted: only the
-  (hotel, stay month) partitions a batch touches are recomputed from their
-  previous content plus the batch, ignoring any lines the same deliveries left
-  there before, then replaced by dynamic partition overwrite.
+* the current view and the monthly summary are upserted: the table is
+  partitioned by hotel, and only the hotels a batch touches are recomputed
+  from their previous content plus the batch, ignoring any lines the same
+  deliveries left there before, then replaced by dynamic partition overwrite.
+  A hotel's current view holds one delivery's lines per stay day, so its size
+  is bounded by the calendar, not by how many extracts the hotel sends.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stayframe.functions.dates import with_calendar, year_month
+from stayframe.functions.dates import with_calendar
 from stayframe.operators.current import newest_lines
 from stayframe.operators.reports import monthly_summary
 from stayframe.sources.extracts import STAY_COLUMNS, ingest_extracts
@@ -40,7 +42,7 @@ MANIFEST_SCHEMA = (
     "file_id BIGINT, hotel_id BIGINT, file_name STRING, received_at TIMESTAMP, byte_size BIGINT, "
     "sheet_names ARRAY<STRING>"
 )
-CURRENT_KEY = ["hotel_id", "stay_month"]
+CURRENT_KEY = ["hotel_id"]
 
 
 @dataclass
@@ -64,6 +66,7 @@ class DeliveryStreamPaths:
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Replace the partitions ``df`` covers, leaving every other partition as it is."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -83,7 +86,7 @@ def _stays_schema() -> str:
     return (
     "file_id BIGINT, source_file STRING, snapshot_date DATE, day DATE, type STRING, sous_type STRING, "
         "n_rooms BIGINT, n_customers BIGINT, ca_room DECIMAL(18,2), pm DOUBLE, received_at TIMESTAMP, "
-        "hotel_id BIGINT, stay_month STRING, extract_year INT"
+        "extract_year INT, hotel_id BIGINT"
     )
 
 
@@ -113,42 +116,22 @@ class DeliveryBatchWriter:
             self._update_current(spark, result.stays, batch)
 
     def _update_current(self, spark: SparkSession, new_stays: DataFrame, batch: DataFrame) -> None:
-        new = new_stays.withColumn("stay_month", year_month(F.col("day")))
-        touched = new.select(*CURRENT_KEY).distinct()
+        touched = new_stays.select(*CURRENT_KEY).distinct()
         old = (
             _read_if_exists(spark, self.paths.current, _stays_schema())
             .join(touched, CURRENT_KEY, "left_semi")
             .join(batch.select("file_id"), "file_id", "left_anti")
         )
-        cols = [*STAY_COLUMNS, "received_at", "stay_month"]
-        merged = newest_lines(old.select(*cols).unionByName(new.select(*cols)))
+        cols = [*STAY_COLUMNS, "received_at"]
+        merged = newest_lines(old.select(*cols).unionByName(new_stays.select(*cols)))
         # Cut the lineage to the files about to be replaced; the checkpoint lives
         # in the session's shared checkpoint folder, so a lost executor cannot
         # take the merged rows with it.
         merged = merged.checkpoint(eager=True)
         _overwrite_partitions(merged, self.paths.current, *CURRENT_KEY)
         if self.paths.summary:
-            self._update_summary(spark, touched)
-
-    def _update_summary(self, spark: SparkSession, touched: DataFrame) -> None:
-        current = spark.read.parquet(self.paths.current).join(touched, CURRENT_KEY, "left_semi")
-        fresh = monthly_summary(with_calendar(current))
-        hotels = touched.select("hotel_id").distinct()
-        months = touched.select(
-            "hotel_id",
-            F.substring("stay_month", 1, 4).cast("int").alias("year"),
-            F.substring("stay_month", 6, 2).cast("int").alias("month"),
-        )
-        schema = (
-    "year INT, month INT, n_rooms BIGINT, ca_room DECIMAL(28,2), hotel_id BIGINT")
-        kept = (
-            _read_if_exists(spark, self.paths.summary, schema)
-            .join(hotels, "hotel_id", "left_semi")
-            .join(months, ["hotel_id", "year", "month"], "left_anti")
-        )
-        cols = ["hotel_id", "year", "month", "n_rooms", "ca_room"]
-        merged = kept.select(*cols).unionByName(fresh.select(*cols)).checkpoint(eager=True)
-        _overwrite_partitions(merged, self.paths.summary, "hotel_id")
+            current = spark.read.parquet(self.paths.current).join(touched, CURRENT_KEY, "left_semi")
+            _overwrite_partitions(monthly_summary(with_calendar(current)), self.paths.summary, *CURRENT_KEY)
 
 
 def start_delivery_stream(

@@ -47,3 +47,29 @@ def stays_as_of(stays: DataFrame, as_of: dt.date | str) -> DataFrame:
         "file_id", "hotel_id", "snapshot_date", "day", "type", "sous_type",
         "n_rooms", "n_customers", "ca_room", "pm",
     )
+
+
+def write_snapshots(stays: DataFrame, path: str) -> None:
+    """Keep one dated version per hotel and snapshot date.
+
+    The table is partitioned by hotel and snapshot date. Among deliveries of the
+    same hotel and snapshot date, only the latest received (then largest id)
+    is kept, and writing replaces just the (hotel, snapshot) partitions it
+    covers: a second delivery of a snapshot replaces the first, and every other
+    version stays as it was.
+    """
+    versions = stays.groupBy("hotel_id", "snapshot_date").agg(
+        F.max(F.struct("received_at", "file_id")).getField("file_id").alias("file_id")
+    )
+    kept = stays.join(versions, ["hotel_id", "snapshot_date", "file_id"], "left_semi")
+    (
+        kept.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("hotel_id", "snapshot_date")
+        .parquet(path)
+    )
+
+
+def current_from_snapshots(snapshots: DataFrame) -> DataFrame:
+    """The current view over a dated snapshot table written by :func:`write_snapshots`."""
+    return current_stays(snapshots)

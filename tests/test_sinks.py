@@ -101,3 +101,28 @@ def test_as_of_ignores_later_snapshots(spark):
     stays = extracts.ingest_extracts(files, rows).stays
     assert [r.file_id for r in stays_as_of(stays, "2025-06-30").collect()] == [1]
     assert [r.file_id for r in current_stays(stays).collect()] == [2]
+
+
+def test_second_delivery_of_a_snapshot_replaces_the_first(spark, scratch_dir):
+    from stayframe.operators.current import current_from_snapshots, write_snapshots
+
+    files = spark.createDataFrame(
+        [
+            (1, 9, "2025_03_01_PU.xlsx", dt.datetime(2025, 3, 1)),
+            (2, 9, "2025_03_01_PU_v2.xlsx", dt.datetime(2025, 3, 4)),
+            (3, 9, "2025_02_01_PU.xlsx", dt.datetime(2025, 2, 1)),
+        ],
+        "file_id bigint, hotel_id bigint, file_name string, received_at timestamp",
+    )
+    line = "file_id bigint, hotel_id bigint, source_file string, day string, type_1 string, sous_type string, " \
+           "nbre_ch bigint, nbre_clients bigint, ca_chambre decimal(18,2), room_pm double, pm_total_chambre double"
+    rows = spark.createDataFrame(
+        [(f, 9, "x", "2025-04-01", "INDIV", "OTA", f, f, Decimal(f), None, None) for f in (1, 2, 3)], line
+    )
+    stays = extracts.ingest_extracts(files, rows).stays
+    path = f"{scratch_dir}/snapshots"
+    write_snapshots(stays.where("file_id in (1, 3)"), path)
+    write_snapshots(stays.where("file_id = 2"), path)
+    back = spark.read.parquet(path)
+    assert sorted(r.file_id for r in back.collect()) == [2, 3]
+    assert [r.file_id for r in current_from_snapshots(back).collect()] == [2]

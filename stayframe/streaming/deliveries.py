@@ -65,6 +65,19 @@ class DeliveryStreamPaths:
         return f"{self.landing.rstrip('/')}/lines"
 
 
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``), which upserts cut lineage into."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        raise ValueError("set spark.checkpoint.dir to a folder on shared storage before starting the stream")
+    sc.setCheckpointDir(configured)
+    return configured
+
+
 def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Replace the partitions ``df`` covers, leaving every other partition as it is."""
     (
@@ -141,6 +154,8 @@ def start_delivery_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the delivery stream; with ``available_now`` it drains the backlog and stops."""
+    if paths.current:
+        require_checkpoint_dir(spark)
     manifests = (
         spark.readStream.schema(MANIFEST_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)

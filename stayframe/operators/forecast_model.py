@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -84,7 +85,13 @@ def fit_forecaster(daily: DataFrame, reg_param: float = 0.01) -> DailyRevenueFor
         .where((F.col("_n") == LEVEL_DAYS) & (F.col("_level") > 0))
         .withColumn("_shape", F.col("revenue") / F.col("_level"))
     )
-    return DailyRevenueForecaster(model=_pipeline(reg_param).fit(train))
+    # Fitting reads the training rows several times (encoder, solver, summary);
+    # they are kept for the length of the fit only.
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return DailyRevenueForecaster(model=_pipeline(reg_param).fit(train))
+    finally:
+        train.unpersist()
 
 
 def recent_level(daily: DataFrame, days: int = LEVEL_DAYS) -> DataFrame:

@@ -92,36 +92,50 @@ def pickup_pace(stays: DataFrame) -> DataFrame:
     )
 
 
-def extract_overlap_audit(stays: DataFrame, current: DataFrame) -> DataFrame:
-    """How much stacking overlapping extracts overstates rooms and revenue against the current view."""
-    per_day = stays.groupBy(HOTEL, "day").agg(
-        F.countDistinct("file_id").alias("n_files"),
+def extract_overlap_audit(stays: DataFrame) -> DataFrame:
+    """How much stacking overlapping extracts overstates rooms and revenue against the current view.
+
+    One pass: lines are flagged as current by the (hotel, day) window, summed
+    per hotel, day and delivery, then per hotel and day, then per hotel. The
+    later aggregations run on data already clustered by hotel and day.
+    """
+    w = Window.partitionBy(HOTEL, "day")
+    flagged = stays.withColumn(
+        "_current", F.col("file_id") == F.max(F.struct(*ORDER)).over(w).getField("file_id")
+    )
+    per_file = flagged.groupBy(HOTEL, "day", "file_id").agg(
         sum0(F.col("n_rooms")).alias("rooms"),
         money_sum0(F.col("ca_room")).alias("revenue"),
+        F.max("_current").alias("current"),
     )
-    stacked = per_day.groupBy(HOTEL).agg(
+    per_day = per_file.groupBy(HOTEL, "day").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.sum("rooms").alias("rooms"),
+        F.sum("revenue").alias("revenue"),
+        sum0(F.when(F.col("current"), F.col("rooms"))).alias("cur_rooms"),
+        money_sum0(F.when(F.col("current"), F.col("revenue"))).alias("cur_revenue"),
+    )
+    per_hotel = per_day.groupBy(HOTEL).agg(
         F.count(F.lit(1)).alias("n_days"),
         F.count(F.when(F.col("n_files") >= 2, True)).alias("n_days_overlap"),
         F.sum("rooms").cast("bigint").alias("stacked_rooms"),
+        F.sum("cur_rooms").cast("bigint").alias("current_rooms"),
         F.sum("revenue").cast("decimal(28,2)").alias("stacked_revenue"),
+        F.sum("cur_revenue").cast("decimal(28,2)").alias("current_revenue"),
     )
-    n_deliveries = stays.select(HOTEL, "file_id").distinct().groupBy(HOTEL).agg(
+    n_deliveries = per_file.select(HOTEL, "file_id").distinct().groupBy(HOTEL).agg(
         F.count(F.lit(1)).alias("n_deliveries")
     )
-    cur = current.groupBy(HOTEL).agg(
-        sum0(F.col("n_rooms")).alias("current_rooms"), money_sum0(F.col("ca_room")).alias("current_revenue")
-    )
-    j = stacked.join(n_deliveries, HOTEL).join(cur, HOTEL, "left")
-    return j.select(
+    return per_hotel.join(n_deliveries, HOTEL).select(
         HOTEL,
         "n_deliveries",
         "n_days",
         "n_days_overlap",
         "stacked_rooms",
-        F.coalesce(F.col("current_rooms"), F.lit(0).cast("bigint")).alias("current_rooms"),
-        (F.col("stacked_rooms") - F.coalesce(F.col("current_rooms"), F.lit(0))).cast("bigint").alias("rooms_overcount"),
+        "current_rooms",
+        (F.col("stacked_rooms") - F.col("current_rooms")).cast("bigint").alias("rooms_overcount"),
         "stacked_revenue",
-        F.coalesce(F.col("current_revenue"), F.lit(0).cast("decimal(28,2)")).alias("current_revenue"),
+        "current_revenue",
     )
 
 

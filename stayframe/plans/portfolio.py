@@ -61,8 +61,7 @@ def budget_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_scenario_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    stays = current(spark, data_dir)
-    return budget.forecast_scenario(stays, reports.monthly_summary(stays), 3, 0.05, 0.05)
+    return budget.forecast_scenario(_monthly(spark, data_dir), 3, 0.05, 0.05)
 
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +73,7 @@ def pickup_pace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshots.extract_overlap_audit(ingested(spark, data_dir), current(spark, data_dir))
+    return snapshots.extract_overlap_audit(ingested(spark, data_dir))
 
 
 def redelivery_detection(spark: SparkSession, data_dir: str) -> DataFrame:

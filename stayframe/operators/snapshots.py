@@ -28,49 +28,71 @@ def snapshot_changes(stays: DataFrame) -> DataFrame:
     Compares each delivery with the hotel's previous one on the days both
     hold; a segment missing on one side counts 0 there. Unchanged rows are
     left out.
+
+    Every (delivery, day, segment) sum is emitted twice: once for its own
+    delivery and once as the "previous" side of the hotel's next delivery.
+    One shuffle on (delivery pair, day) then brings both sides together, and
+    the days-both-hold test is a window on that same clustering. Only the
+    delivery order (one row per delivery) is computed apart.
     """
-    seg = (
-        stays.where(F.col("type").isNotNull() & F.col("sous_type").isNotNull())
-        .groupBy(HOTEL, "file_id", "snapshot_date", "received_at", "day", "type", "sous_type")
-        .agg(sum0(F.col("n_rooms")).alias("rooms"), money_sum0(F.col("ca_room")).alias("revenue"))
-    )
-    deliveries = seg.select(HOTEL, *ORDER).distinct()
-    pairs = deliveries.select(
-        "file_id", F.lag("file_id").over(_delivery_window(HOTEL)).alias("previous_file_id")
-    ).where(F.col("previous_file_id").isNotNull())
-    days = seg.select("file_id", "day").distinct()
-    both = (
-        pairs.join(days, "file_id")
-        .join(days.withColumnRenamed("file_id", "previous_file_id"), ["previous_file_id", "day"])
-        .select("file_id", "previous_file_id", "day")
+    kept = stays.where(F.col("type").isNotNull() & F.col("sous_type").isNotNull())
+    deliveries = kept.select(HOTEL, *ORDER).distinct()
+    order = deliveries.select(
+        "file_id",
+        F.lead("file_id").over(_delivery_window(HOTEL)).alias("next_file_id"),
+        F.lag("file_id").over(_delivery_window(HOTEL)).alias("previous_file_id"),
     )
-    keys = ["file_id", "day", "type", "sous_type"]
-    current_side = seg.join(both, ["file_id", "day"]).select(
-        HOTEL, *keys, "previous_file_id", F.col("rooms").alias("cur_rooms"), F.col("revenue").alias("cur_revenue")
+    seg = kept.groupBy(HOTEL, "file_id", "day", "type", "sous_type").agg(
+        sum0(F.col("n_rooms")).alias("rooms"), money_sum0(F.col("ca_room")).alias("revenue")
     )
-    previous_side = (
-        seg.withColumnRenamed("file_id", "previous_file_id")
-        .join(both, ["previous_file_id", "day"])
-        .select(
-            F.col(HOTEL).alias("_prev_hotel"),
-            *keys,
-            F.col("previous_file_id").alias("_prev_id"),
-            F.col("rooms").alias("prev_rooms"),
-            F.col("revenue").alias("prev_revenue"),
+    # A delivery's own side carries its predecessor; as the previous side of the
+    # next delivery, the predecessor is the delivery itself.
+    sides = seg.join(order, "file_id").select(
+        HOTEL,
+        "day",
+        "type",
+        "sous_type",
+        F.explode(
+            F.array(
+                F.struct(
+                    F.col("file_id").alias("pair_id"), F.col("previous_file_id"), F.lit(True).alias("is_cur"),
+                    "rooms", "revenue",
+                ),
+                F.struct(
+                    F.col("next_file_id").alias("pair_id"), F.col("file_id").alias("previous_file_id"),
+                    F.lit(False).alias("is_cur"), "rooms", "revenue",
+                ),
+            )
+        ).alias("s"),
+    ).select(HOTEL, "day", "type", "sous_type", "s.*").where(F.col("pair_id").isNotNull())
+    zero_money = F.lit(0).cast("decimal(28,2)")
+    paired = (
+        sides.repartition("pair_id", "day")
+        .groupBy("pair_id", "day", "type", "sous_type")
+        .agg(
+            F.first(HOTEL).alias(HOTEL),
+            F.max("previous_file_id").alias("previous_file_id"),
+            F.max("is_cur").alias("in_cur"),
+            F.max(~F.col("is_cur")).alias("in_prev"),
+            sum0(F.when(F.col("is_cur"), F.col("rooms"))).alias("cur_rooms"),
+            sum0(F.when(~F.col("is_cur"), F.col("rooms"))).alias("prev_rooms"),
+            F.coalesce(F.sum(F.when(F.col("is_cur"), F.col("revenue"))), zero_money).alias("cur_revenue"),
+            F.coalesce(F.sum(F.when(~F.col("is_cur"), F.col("revenue"))), zero_money).alias("prev_revenue"),
         )
     )
-    j = current_side.join(previous_side, keys, "full_outer")
-    rooms_delta = F.coalesce(F.col("cur_rooms"), F.lit(0)) - F.coalesce(F.col("prev_rooms"), F.lit(0))
-    revenue_delta = F.coalesce(F.col("cur_revenue"), F.lit(0)) - F.coalesce(F.col("prev_revenue"), F.lit(0))
-    out = j.select(
-        F.coalesce(F.col(HOTEL), F.col("_prev_hotel")).alias(HOTEL),
-        "file_id",
-        F.coalesce(F.col("previous_file_id"), F.col("_prev_id")).alias("previous_file_id"),
+    day_w = Window.partitionBy("pair_id", "day")
+    both = paired.withColumns(
+        {"_cur_day": F.max("in_cur").over(day_w), "_prev_day": F.max("in_prev").over(day_w)}
+    ).where(F.col("_cur_day") & F.col("_prev_day"))
+    out = both.select(
+        HOTEL,
+        F.col("pair_id").alias("file_id"),
+        "previous_file_id",
         "day",
         "type",
         "sous_type",
-        rooms_delta.cast("bigint").alias("rooms_delta"),
-        revenue_delta.cast("decimal(28,2)").alias("revenue_delta"),
+        (F.col("cur_rooms") - F.col("prev_rooms")).cast("bigint").alias("rooms_delta"),
+        (F.col("cur_revenue") - F.col("prev_revenue")).cast("decimal(28,2)").alias("revenue_delta"),
     )
     return out.where((F.col("rooms_delta") != 0) | (F.col("revenue_delta") != 0))
 

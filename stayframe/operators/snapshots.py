@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayframe.functions.dates import parse_day_text, strip_ws, year_month
-from stayframe.functions.numbers import money_sum0, sum0
+from stayframe.functions.numbers import money_sum0, ratio, sum0
 from stayframe.sources.deliveries import classify_deliveries
 
 HOTEL = "hotel_id"
@@ -244,3 +244,53 @@ def extract_quality_report(files: DataFrame, rows: DataFrame) -> DataFrame:
         "min_day",
         "max_day",
     )
+
+
+def booking_pace_to_actual(stays: DataFrame) -> DataFrame:
+    """How much of each stay month's final revenue was on the books at each extract, and how early.
+
+    For every delivery and stay month after its snapshot, on-the-books rooms and
+    revenue (lines dated after the snapshot) are set against the month's actual
+    figures in the current view; ``months_ahead`` counts calendar months from
+    the snapshot month to the stay month. One aggregation per (hotel, month,
+    delivery) yields both sides; the month's actual is then summed over its
+    deliveries by a window keyed by hotel and month.
+    """
+    w_day = Window.partitionBy(HOTEL, "day")
+    flagged = stays.withColumns(
+        {
+            "_current": F.col("file_id") == F.max(F.struct(*ORDER)).over(w_day).getField("file_id"),
+            "_future": F.col("day") > F.col("snapshot_date"),
+            "year_month": year_month(F.col("day")),
+        }
+    )
+    per = flagged.groupBy(HOTEL, "year_month", "file_id", "snapshot_date").agg(
+        F.count(F.when(F.col("_future"), True)).alias("_n_future"),
+        F.min("day").alias("_month_day"),
+        sum0(F.when(F.col("_future"), F.col("n_rooms"))).alias("otb_rooms"),
+        money_sum0(F.when(F.col("_future"), F.col("ca_room"))).alias("otb_revenue"),
+        sum0(F.when(F.col("_current"), F.col("n_rooms"))).alias("_cur_rooms"),
+        money_sum0(F.when(F.col("_current"), F.col("ca_room"))).alias("_cur_revenue"),
+    )
+    w_month = Window.partitionBy(HOTEL, "year_month")
+    with_actual = per.withColumns(
+        {
+            "actual_rooms": F.sum("_cur_rooms").over(w_month).cast("bigint"),
+            "actual_revenue": F.sum("_cur_revenue").over(w_month).cast("decimal(28,2)"),
+        }
+    ).where(F.col("_n_future") > 0)
+    months_ahead = (F.year("_month_day") * 12 + F.month("_month_day")) - (
+        F.year("snapshot_date") * 12 + F.month("snapshot_date")
+    )
+    return with_actual.select(
+        HOTEL,
+        "file_id",
+        "snapshot_date",
+        "year_month",
+        months_ahead.cast("int").alias("months_ahead"),
+        "otb_rooms",
+        "otb_revenue",
+        "actual_rooms",
+        "actual_revenue",
+        (ratio(F.col("otb_revenue"), F.col("actual_revenue")) * 100.0).alias("revenue_share_pct"),
+    )

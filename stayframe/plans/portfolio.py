@@ -86,3 +86,7 @@ def extract_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.extract_quality_report(
         read_table(spark, data_dir, "extract_files"), read_table(spark, data_dir, "extract_rows")
     )
+
+
+def booking_pace_to_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    return snapshots.booking_pace_to_actual(ingested(spark, data_dir))

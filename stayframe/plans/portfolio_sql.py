@@ -269,3 +269,28 @@ SELECT f.file_id, f.hotel_id,
   CAST(coalesce(n_repeated, 0) AS BIGINT) AS n_repeated, min_day, max_day
 FROM classified_files f LEFT JOIN per_file USING (file_id)
 """
+
+BOOKING_PACE_TO_ACTUAL = f"WITH {INGESTED_CTE}" + """
+, flagged AS (
+  SELECT *, strftime(day, '%Y-%m') AS year_month, day > snapshot_date AS future,
+    file_id = first_value(file_id) OVER (
+      PARTITION BY hotel_id, day ORDER BY snapshot_date DESC, received_at DESC, file_id DESC) AS is_current
+  FROM ingested),
+per AS (
+  SELECT hotel_id, year_month, file_id, snapshot_date, count(*) FILTER (WHERE future) AS n_future, min(day) AS month_day,
+    CAST(coalesce(sum(n_rooms) FILTER (WHERE future), 0) AS BIGINT) AS otb_rooms,
+    CAST(coalesce(sum(ca_room) FILTER (WHERE future), 0) AS DECIMAL(28,2)) AS otb_revenue,
+    coalesce(sum(n_rooms) FILTER (WHERE is_current), 0) AS cur_rooms,
+    coalesce(sum(ca_room) FILTER (WHERE is_current), 0) AS cur_revenue
+  FROM flagged GROUP BY ALL),
+w AS (
+  SELECT *, CAST(sum(cur_rooms) OVER (PARTITION BY hotel_id, year_month) AS BIGINT) AS actual_rooms,
+    CAST(sum(cur_revenue) OVER (PARTITION BY hotel_id, year_month) AS DECIMAL(28,2)) AS actual_revenue
+  FROM per)
+SELECT hotel_id, file_id, snapshot_date, year_month,
+  CAST((year(month_day) * 12 + month(month_day)) - (year(snapshot_date) * 12 + month(snapshot_date)) AS INTEGER)
+    AS months_ahead,
+  otb_rooms, otb_revenue, actual_rooms, actual_revenue,
+  CAST(otb_revenue AS DOUBLE) / nullif(CAST(actual_revenue AS DOUBLE), 0) * 100.0 AS revenue_share_pct
+FROM w WHERE n_future > 0
+"""

@@ -47,6 +47,7 @@ CASES = [
     (pq.forecast_scenario_report, psql.FORECAST_SCENARIO_REPORT),
     (pq.snapshot_changes, psql.SNAPSHOT_CHANGES),
     (pq.pickup_pace, psql.PICKUP_PACE),
+    (pq.booking_pace_to_actual, psql.BOOKING_PACE_TO_ACTUAL),
     (pq.extract_overlap_audit, psql.EXTRACT_OVERLAP_AUDIT),
     (pq.redelivery_detection, psql.REDELIVERY_DETECTION),
     (pq.extract_quality_report, psql.EXTRACT_QUALITY_REPORT),

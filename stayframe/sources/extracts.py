@@ -22,7 +22,6 @@ STAY_COLUMNS = [
     "file_id", "hotel_id", "source_file", "extract_year", "snapshot_date", "day", "type",
     "sous_type", "n_rooms", "n_customers", "ca_room", "pm",
 ]
-CALENDAR_COLUMNS = ["year", "month", "month_name", "year_month", "day_of_week"]
 
 
 def day_lookup(rows: DataFrame) -> DataFrame:
@@ -127,7 +126,3 @@ def write_stays(result: IngestResult, stays_path: str, quarantine_path: str) ->
     )
     result.rejected_files.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/rejected_files")
     result.bad_lines.write.mode("overwrite").parquet(f"{quarantine_path.rstrip('/')}/bad_lines")
-
-
-def add_calendar(stays: DataFrame) -> DataFrame:
-    return with_calendar(stays)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stayframe.functions.dates import with_calendar
 from stayframe.sources.extracts import STAY_COLUMNS
+from stayframe.sources.tables import clustered_for_write
 
 DELIVERY_ORDER = ("snapshot_date", "received_at", "file_id")
 
@@ -63,7 +64,8 @@ def write_snapshots(stays: DataFrame, path: str) -> None:
     )
     kept = stays.join(versions, ["hotel_id", "snapshot_date", "file_id"], "left_semi")
     (
-        kept.write.mode("overwrite")
+        clustered_for_write(kept, ["hotel_id", "snapshot_date"])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("hotel_id", "snapshot_date")
         .parquet(path)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from stayframe.functions.dates import parse_day_text, with_calendar
 from stayframe.functions.labels import clean_label
 from stayframe.sources.deliveries import classify_deliveries
+from stayframe.sources.tables import clustered_for_write
 
 STAY_COLUMNS = [
     "file_id", "hotel_id", "source_file", "extract_year", "snapshot_date", "day", "type",
@@ -119,7 +120,8 @@ def write_stays(result: IngestResult, stays_path: str, quarantine_path: str) ->
     the partitions it produces instead of appending to them.
     """
     (
-        result.stays.write.mode("overwrite")
+        clustered_for_write(result.stays, ["hotel_id", "extract_year"])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("hotel_id", "extract_year")
         .parquet(stays_path)

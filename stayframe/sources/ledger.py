@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from stayframe.functions.dates import parse_ledger_date, strip_ws
 from stayframe.functions.numbers import parse_number, ratio
+from stayframe.sources.tables import clustered_for_write
 
 ROLES = ["date", "revenue", "cost", "ebitda", "profit_margin", "revenue_category", "cost_category"]
 # Keywords searched in the lower-cased header, per role.
@@ -167,7 +168,8 @@ def ingest_ledgers(uploads: DataFrame, cells: DataFrame) -> LedgerResult:
 def write_ledger(result: LedgerResult, ledger_path: str, quarantine_path: str) -> None:
     """Write typed rows partitioned by hotel, replacing the partitions they cover, and the rejections."""
     (
-        result.rows.write.mode("overwrite")
+        clustered_for_write(result.rows, ["hotel_id"])
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("hotel_id")
         .parquet(ledger_path)

@@ -25,3 +25,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if ntz:
         df = df.withColumns({c: F.col(c).cast("timestamp") for c in ntz})
     return df
+
+
+def clustered_for_write(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Cluster rows by the table's partition columns before a partitioned write.
+
+    Without it every task writes a file into every partition it touches. The
+    rebalance hint lets adaptive execution size the output: a partition that
+    holds a third of all rows is split over as many tasks as its size needs,
+    and small ones are merged, so files stay of a sensible size either way.
+    """
+    return df.hint("rebalance", *partition_cols)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ledger queries, used to test the Spark jobs."""
+"""SQL statements (DuckDB dialect) of the ledger queries' results, used to test the Spark jobs."""
 
 from __future__ import annotations
 

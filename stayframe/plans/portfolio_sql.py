@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the portfolio, budget and extract-comparison queries."""
+"""SQL statements (DuckDB dialect) of the portfolio, budget and extract-comparison results, used in tests."""
 
 from __future__ import annotations
 

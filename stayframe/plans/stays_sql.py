@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stay queries, used to test the Spark jobs.
+"""SQL statements (DuckDB dialect) of the stay queries' results, used to test the Spark jobs.
 
 Each constant is one self-contained query over the delivered tables registered
 as views under their own names. The shared steps are written once as CTE text:

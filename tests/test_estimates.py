@@ -1,4 +1,4 @@
-"""Approximate and placeholder outputs checked against exact or repeatable references."""
+"""Approximate and placeholder outputs checked against exact computations and repeat runs."""
 
 import math
 

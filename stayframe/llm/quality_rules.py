@@ -124,5 +124,8 @@ def assess(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_
 
 def keep_good(docs: DataFrame, text_col: str = "text", max_lost: float = 0.3, min_words: int = 10, max_repeated: float = 0.2) -> DataFrame:
     """The documents that ``assess`` keeps, with all their columns and the cleaned text."""
-    kept = _judged(docs, text_col, docs.columns, max_lost, min_words, max_repeated).where("kept")
-    return kept.select(*(F.col("cleaned" if c == text_col else f"row.`{c}`").alias(c) for c in docs.columns))
+    judged = _judged(docs, text_col, docs.columns, max_lost, min_words, max_repeated)
+    row = F.struct(*(F.col("cleaned" if c == text_col else f"row.`{c}`").alias(c) for c in docs.columns))
+    # A filter on ``kept`` would be pushed down as one expression that repeats all steps above many
+    # times. Unnesting a list of one row or none keeps the steps apart.
+    return judged.select(F.inline(F.when(F.col("kept"), F.array(row))))

@@ -91,7 +91,10 @@ def _exploding(names: list[str], find: Callable[..., tuple[np.ndarray, ...]]) ->
 
 
 def _with_text(docs: DataFrame, rows: DataFrame, how: str = "inner") -> DataFrame:
-    """Join each document with its one row of ``rows``, the smaller side."""
+    """Join each document with its one row of ``rows``, the smaller side.
+
+    All joins take the same ``docs``, whose texts Spark then shuffles once and reads again.
+    """
     rows = rows.withColumnsRenamed({k: f"{k}_" for k in KEY}).hint("shuffle_hash")
     same = docs["doc_id"].eqNullSafe(rows["doc_id_"]) & (docs["text_hash"] == rows["text_hash_"])
     return docs.join(rows, same, how).drop("doc_id_", "text_hash_")
@@ -136,7 +139,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     # One copy of each phrase that is still open, in blocks, then start by start.
     open_phrases = kinds.select("copy.*").groupBy(*KEY).agg(F.collect_list(F.struct("first", "last", "trigger")).alias("p"))
-    texts = _with_text(long_enough, open_phrases).select(*KEY, "text", "p.first", "p.last", "p.trigger")
+    texts = _with_text(docs, open_phrases).select(*KEY, "text", "p.first", "p.last", "p.trigger")
     cut = texts.mapInArrow(
         _exploding(["first", "last", "shared"], lambda data, *p: blocks(Spans(data), length, *(x.astype(np.int64) for x in p))),
         f"{key}, first int, last int, shared long",
@@ -148,7 +151,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         starts = np.concatenate([np.arange(a, b + 1) for a, b in zip(first.tolist(), last.tolist())])
         return starts, Spans(data).hashes(starts, starts + length)
 
-    texts = _with_text(long_enough, open_blocks).select(*KEY, "text", "b.first", "b.last")
+    texts = _with_text(docs, open_blocks).select(*KEY, "text", "b.first", "b.last")
     starts = texts.mapInArrow(_exploding(["first", "string"], single), f"{key}, first int, string long")
     frequent = starts.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
     return repeated.union(starts.join(frequent, "string").select(*KEY, "first", F.col("first").alias("last")))

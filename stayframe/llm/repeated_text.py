@@ -175,7 +175,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     that of rows repeated whole nothing long enough is left.
     """
     text = F.coalesce(docs[text_col], F.lit("")).cast("binary")
-    keyed = docs.select(docs[id_col].alias("doc_id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    # The metadata keeps Spark from dropping this alias in some joins only, whose text shuffles would then differ.
+    keyed = docs.select(docs[id_col].alias("doc_id", metadata={"key": True}), F.xxhash64(text).alias("text_hash"), text.alias("text"))
     spans = repeated_spans(keyed, length).groupBy(*KEY).agg(F.collect_list(F.struct("first", "last")).alias("r"))
     joined = _with_text(keyed, spans, "left").select("doc_id", "text", F.col("r.first").alias("first"), F.col("r.last").alias("last"))
 

@@ -78,7 +78,7 @@ def _judged(docs: DataFrame, text_col: str, carried: list[str], max_lost: float,
         F.length(F.array_join("words", "")).alias("word_chars"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
         F.filter("lines", lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("worded"),
-        F.filter("lines", good_line).alias("good"),
+        F.filter("lines", lambda line: good_line(line)).alias("good"),
     )
     h = F.col("hashes")
     windows = F.when(
@@ -106,7 +106,7 @@ def _judged(docs: DataFrame, text_col: str, carried: list[str], max_lost: float,
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("lost") <= max_lost))
 
 
-def assess(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_lost: float = 0.3, min_words: int = 10, max_repeated: float = 0.2) -> DataFrame:
+def assess(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_lost: float = 0.5, min_words: int = 10, max_repeated: float = 0.2) -> DataFrame:
     """Measures, verdict and cleaned text of every document.
 
     Columns: ``doc_id``; ``n_words``; ``word_chars`` (characters in words); ``n_symbols``;
@@ -122,7 +122,7 @@ def assess(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_
     )
 
 
-def keep_good(docs: DataFrame, text_col: str = "text", max_lost: float = 0.3, min_words: int = 10, max_repeated: float = 0.2) -> DataFrame:
+def keep_good(docs: DataFrame, text_col: str = "text", max_lost: float = 0.5, min_words: int = 10, max_repeated: float = 0.2) -> DataFrame:
     """The documents that ``assess`` keeps, with all their columns and the cleaned text."""
     judged = _judged(docs, text_col, docs.columns, max_lost, min_words, max_repeated)
     row = F.struct(*(F.col("cleaned" if c == text_col else f"row.`{c}`").alias(c) for c in docs.columns))

@@ -16,7 +16,7 @@ MONTH_NAMES = [
 DAYS_IN_MONTH_NO_LEAP = [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31]
 
 ISO_DAY = "^(\\d{4}-\\d{2}-\\d{2})( \\d{1,2}:\\d{2}(:\\d{2}(\\.\\d+)?)?)?$"
-DASH_DAY = "^\\d{1,2}-\\d{1,2}-\\d{4}$"
+DAY_FIRST = "^(\\d{1,2})([-/])(\\d{1,2})\\2(\\d{4})$"
 SLASH_DAY = "^\\d{1,2}/\\d{1,2}/\\d{4}$"
 YEAR_MONTH = "^\\d{4}-\\d{1,2}$"
 YEAR_ONLY = "^\\d{4}$"
@@ -29,18 +29,21 @@ def strip_ws(c: Column) -> Column:
 
 
 def parse_day_text(c: Column) -> Column:
-    """Date of an extract's day text, or null.
+    """Date of an extract's day text, or null (see :func:`parse_stripped_day`)."""
+    return parse_stripped_day(strip_ws(c))
+
+
+def parse_stripped_day(t: Column) -> Column:
+    """Date of a day text without surrounding blanks, or null.
 
     Accepts 'yyyy-MM-dd' with an optional time, and day-first 'd-M-yyyy' or
     'd/M/yyyy' with one- or two-digit day and month. Impossible dates are null.
-    Pass an already stripped column (see :func:`strip_ws`) when the text is
-    used elsewhere too, so it is stripped once.
+    The text is put into year-month-day order and cast, which costs a fraction of
+    parsing with a format.
     """
-    t = strip_ws(c)
-    return (
-        F.when(t.rlike(ISO_DAY), F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd"))
-        .when(t.rlike(DASH_DAY), F.try_to_date(t, "d-M-yyyy"))
-        .when(t.rlike(SLASH_DAY), F.try_to_date(t, "d/M/yyyy"))
+    year_first = F.regexp_replace(t, DAY_FIRST, "$4-$3-$1")
+    return F.when(t.rlike(ISO_DAY), F.substring(t, 1, 10).try_cast("date")).when(
+        t.rlike(DAY_FIRST), year_first.try_cast("date")
     )
 
 

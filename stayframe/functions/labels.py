@@ -13,9 +13,10 @@ def nfc(c: Column) -> Column:
 
     Spark has no normalisation function of its own, but it ships ICU4J for
     its collations; ``reflect`` calls ICU's composing normaliser per value,
-    so labels never leave the executor JVM.
+    so labels never leave the executor JVM. Text without characters from U+0300
+    on, where combining marks begin, is in this form already and passed through.
     """
-    return F.when(
+    return F.when((F.octet_length(c) == F.length(c)) | c.rlike("^[\\x{0}-\\x{2FF}]*$"), c).when(
         c.isNotNull(),
         F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False)),
     )
@@ -26,5 +27,9 @@ def clean_label(c: Column) -> Column:
 
     'Séminaire ' (decomposed accent) and 'SÉMINAIRE' give the same label.
     """
-    t = strip_ws(F.upper(nfc(c)))
-    return F.when(F.length(t) > 0, t)
+    return clean_stripped_label(strip_ws(c))
+
+
+def clean_stripped_label(t: Column) -> Column:
+    """As :func:`clean_label`, for a label without surrounding blanks."""
+    return F.when(t != "", F.upper(nfc(t)))

@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayframe.functions.dates import parse_day_text, with_calendar
-from stayframe.functions.labels import clean_label
+from stayframe.functions.dates import parse_day_text, parse_stripped_day, strip_ws, with_calendar
+from stayframe.functions.labels import clean_stripped_label
 from stayframe.sources.deliveries import classify_deliveries
 from stayframe.sources.tables import clustered_for_write
 
@@ -26,57 +26,40 @@ STAY_COLUMNS = [
 
 
 def day_lookup(rows: DataFrame) -> DataFrame:
-    """Each distinct day text of the extracts with the date it denotes (null when it does not parse).
-
-    Day texts repeat across millions of lines but their variety is bounded by
-    the calendar and a handful of formats, so the parsing runs once per text.
-    """
+    """Each distinct day text of the extracts with the date it denotes (null when it does not parse)."""
     texts = rows.select(F.col("day").alias("day_text")).where(F.col("day_text").isNotNull()).distinct()
     return texts.select("day_text", parse_day_text(F.col("day_text")).alias("day"))
 
 
-def label_lookup(rows: DataFrame) -> DataFrame:
-    """Each distinct raw segment label with its cleaned form; the label vocabulary is small."""
-    raw = rows.select(F.explode(F.array("type_1", "sous_type")).alias("raw_label"))
-    return (
-        raw.where(F.col("raw_label").isNotNull())
-        .distinct()
-        .select("raw_label", clean_label(F.col("raw_label")).alias("clean_label"))
-    )
-
-
 def conform_lines(rows: DataFrame) -> DataFrame:
     """Rename and type every extract line; the day text is parsed, null when it does not parse.
 
     Output: file_id, hotel_id, source_file, day_text, day, type, sous_type,
     n_rooms, n_customers, ca_room, pm.
 
-    Parsing and label cleaning are evaluated on the distinct values (see
-    :func:`day_lookup`, :func:`label_lookup`) and joined back; the lookups
-    are small enough for Spark to broadcast once it has measured them.
+    One pass over the lines, without a join or shuffle. Parsed values come out of a
+    one-element list: filters on them, such as a range of days, then stay above this
+    step instead of being pushed below it as copies of the parsing.
     """
-    days = day_lookup(rows)
-    labels = label_lookup(rows)
-    types = labels.select(F.col("raw_label").alias("_raw_type"), F.col("clean_label").alias("type"))
-    sous = labels.select(F.col("raw_label").alias("_raw_sous"), F.col("clean_label").alias("sous_type"))
+    parsed = F.struct(
+        parse_stripped_day(F.col("_day")).alias("day"),
+        clean_stripped_label(F.col("_type_1")).alias("type"),
+        clean_stripped_label(F.col("_sous_type")).alias("sous_type"),
+    )
     base = rows.select(
         "file_id",
         "hotel_id",
         "source_file",
         F.col("day").alias("day_text"),
-        F.col("type_1").alias("_type_1"),
-        F.col("sous_type").alias("_sous_type"),
+        strip_ws(F.col("day")).alias("_day"),
+        strip_ws(F.col("type_1")).alias("_type_1"),
+        strip_ws(F.col("sous_type")).alias("_sous_type"),
         F.col("nbre_ch").cast("bigint").alias("n_rooms"),
         F.col("nbre_clients").cast("bigint").alias("n_customers"),
         F.col("ca_chambre").cast("decimal(18,2)").alias("ca_room"),
         F.coalesce(F.col("room_pm"), F.col("pm_total_chambre")).cast("double").alias("pm"),
     )
-    joined = (
-        base.join(days, "day_text", "left")
-        .join(types, F.col("_type_1") == F.col("_raw_type"), "left")
-        .join(sous, F.col("_sous_type") == F.col("_raw_sous"), "left")
-    )
-    return joined.select(
+    return base.select("*", F.inline(F.array(parsed))).select(
         "file_id", "hotel_id", "source_file", "day_text", "day", "type", "sous_type",
         "n_rooms", "n_customers", "ca_room", "pm",
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stayframe.functions.dates import with_calendar
 from stayframe.sources.extracts import STAY_COLUMNS
-from stayframe.sources.tables import clustered_for_write
+from stayframe.sources.tables import clustered_for_write, read_if_exists, require_checkpoint_dir
 
 DELIVERY_ORDER = ("snapshot_date", "received_at", "file_id")
 
@@ -57,10 +57,18 @@ def write_snapshots(stays: DataFrame, path: str) -> None:
     same hotel and snapshot date, only the latest received (then largest id)
     is kept, and writing replaces just the (hotel, snapshot) partitions it
     covers: a second delivery of a snapshot replaces the first, and every other
-    version stays as it was.
+    version stays as it was. A delivery older than the stored one changes nothing.
     """
-    versions = stays.groupBy("hotel_id", "snapshot_date").agg(
-        F.max(F.struct("received_at", "file_id")).getField("file_id").alias("file_id")
+    version = ["hotel_id", "snapshot_date"]
+    newest = lambda table: table.groupBy(*version).agg(F.max(F.struct("received_at", "file_id")).alias("delivery"))
+    require_checkpoint_dir(stays.sparkSession)
+    schema = ", ".join(f"{c} {stays.schema[c].dataType.simpleString()}" for c in [*version, "received_at", "file_id"])
+    stored = newest(read_if_exists(stays.sparkSession, path, schema)).withColumnRenamed("delivery", "stored")
+    versions = (
+        newest(stays).join(stored, version, "left")
+        .where(F.col("stored").isNull() | (F.col("delivery") >= F.col("stored")))
+        .select(*version, F.col("delivery.file_id").alias("file_id"))
+        .checkpoint()  # the table that it was compared with is about to be written
     )
     kept = stays.join(versions, ["hotel_id", "snapshot_date", "file_id"], "left_semi")
     (

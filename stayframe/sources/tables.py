@@ -7,6 +7,7 @@ date arithmetic behave the same for every table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
@@ -36,3 +37,30 @@ def clustered_for_write(df: DataFrame, partition_cols: list[str]) -> DataFrame:
     and small ones are merged, so files stay of a sensible size either way.
     """
     return df.hint("rebalance", *partition_cols)
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table, or an empty one before its first write.
+
+    Only a missing path counts as empty. Any other failure is raised: a table that
+    merely can't be read just now must not be overwritten as if it had no rows.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``), which upserts cut lineage into."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        raise ValueError("set spark.checkpoint.dir to a folder on shared storage before upserting tables")
+    sc.setCheckpointDir(configured)
+    return configured

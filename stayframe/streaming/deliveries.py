@@ -37,6 +37,7 @@ from stayframe.functions.dates import with_calendar
 from stayframe.operators.current import newest_lines
 from stayframe.operators.reports import monthly_summary
 from stayframe.sources.extracts import STAY_COLUMNS, ingest_extracts
+from stayframe.sources.tables import read_if_exists, require_checkpoint_dir
 
 MANIFEST_SCHEMA = (
     "file_id BIGINT, hotel_id BIGINT, file_name STRING, received_at TIMESTAMP, byte_size BIGINT, "
@@ -65,19 +66,6 @@ class DeliveryStreamPaths:
         return f"{self.landing.rstrip('/')}/lines"
 
 
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder (``spark.checkpoint.dir``), which upserts cut lineage into."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise ValueError("set spark.checkpoint.dir to a folder on shared storage before starting the stream")
-    sc.setCheckpointDir(configured)
-    return configured
-
-
 def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Replace the partitions ``df`` covers, leaving every other partition as it is."""
     (
@@ -88,13 +76,6 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> Non
     )
 
 
-def _read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:  # the table does not exist before the first batch
-        return spark.createDataFrame([], schema)
-
-
 def _stays_schema() -> str:
     return (
     "file_id BIGINT, source_file STRING, snapshot_date DATE, day DATE, type STRING, sous_type STRING, "
@@ -131,7 +112,7 @@ class DeliveryBatchWriter:
     def _update_current(self, spark: SparkSession, new_stays: DataFrame, batch: DataFrame) -> None:
         touched = new_stays.select(*CURRENT_KEY).distinct()
         old = (
-            _read_if_exists(spark, self.paths.current, _stays_schema())
+            read_if_exists(spark, self.paths.current, _stays_schema())
             .join(touched, CURRENT_KEY, "left_semi")
             .join(batch.select("file_id"), "file_id", "left_anti")
         )

@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 from decimal import Decimal
+
+import pytest
 from pathlib import Path
 
 from frames import diff, spark_rows
@@ -82,6 +84,21 @@ def test_current_months_upsert(spark, data_root, scratch_dir):
     la.write_current_months(months, path)
     back = spark.read.parquet(path).select(*months.columns)
     assert diff(spark_rows(back), spark_rows(months)) is None
+    # A new figure for one month leaves the hotel's other months in place.
+    one = months.orderBy("hotel_id", "month_start").limit(1).withColumn("revenue", F.lit(1.5))
+    la.write_current_months(one, path)
+    back = spark.read.parquet(path)
+    assert back.count() == months.count() and back.where("revenue = 1.5").count() == 1
+
+
+def test_unreadable_table_is_not_taken_for_empty(spark, scratch_dir):
+    from stayframe.sources.tables import read_if_exists
+
+    assert read_if_exists(spark, f"{scratch_dir}/none", "a int").count() == 0
+    with open(f"{scratch_dir}/part-0.parquet", "w", encoding="utf-8") as f:
+        f.write("not a table")
+    with pytest.raises(Exception, match="parquet|Parquet"):
+        read_if_exists(spark, scratch_dir, "a int").count()
 
 
 def test_as_of_ignores_later_snapshots(spark):
@@ -126,3 +143,6 @@ def test_second_delivery_of_a_snapshot_replaces_the_first(spark, scratch_dir):
     back = spark.read.parquet(path)
     assert sorted(r.file_id for r in back.collect()) == [2, 3]
     assert [r.file_id for r in current_from_snapshots(back).collect()] == [2]
+    # The first delivery comes once more: the newer one stays.
+    write_snapshots(stays.where("file_id = 1"), path)
+    assert sorted(r.file_id for r in spark.read.parquet(path).collect()) == [2, 3]

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayframe.functions.numbers import round_half_even
 from stayframe.operators import ledger_analysis as la
 
 UPLOAD = "upload_id"
@@ -90,6 +91,38 @@ def insight_report(ledger: DataFrame, mapping: DataFrame) -> DataFrame:
     return j.select(UPLOAD, F.lit(SUMMARY).alias("summary"), insights.alias("insights"), recommendations.alias("recommendations"))
 
 
+def insight_figures(ledger: DataFrame, report: DataFrame) -> DataFrame:
+    """The figure behind each finding of a report: one row per upload and finding, in the report's order.
+
+    ``subject`` names what a finding is about, a category or the peak and low month;
+    ``value`` is its percentage, rounded to one decimal. Whatever can't be computed is null.
+    """
+    findings = report.select(UPLOAD, F.posexplode("insights").alias("pos", "code"))
+    margin = ledger.groupBy(UPLOAD).agg((F.avg("profit_margin") * 100.0).alias("margin"))
+    months = la.peak_low_month(ledger).select(UPLOAD, F.concat("peak_name", F.lit("/"), "low_name").alias("months"))
+    top = lambda table, name: table.select(UPLOAD, F.struct("category", "share_pct").alias(name))
+    joined = (
+        findings.join(la.ledger_trend(ledger), UPLOAD, "left").join(margin, UPLOAD, "left").join(months, UPLOAD, "left")
+        .join(top(la.top_cost_category(ledger), "cost"), UPLOAD, "left")
+        .join(top(la.top_revenue_category(ledger), "revenue"), UPLOAD, "left")
+    )
+    code = F.col("code")
+    subject = (
+        F.when(code == "seasonality", F.col("months"))
+        .when(code == "top_cost", F.col("cost.category"))
+        .when(code == "top_revenue", F.col("revenue.category"))
+    )
+    value = (
+        F.when(code.startswith("trend"), F.abs("trend_pct"))
+        .when(code.startswith("margin"), F.col("margin"))
+        .when(code == "top_cost", F.col("cost.share_pct"))
+        .when(code == "top_revenue", F.col("revenue.share_pct"))
+    )
+    return joined.select(
+        UPLOAD, (F.col("pos") + 1).cast("int").alias("seq"), "code", subject.alias("subject"), round_half_even(value, 1).cast("double").alias("value")
+    )
+
+
 def write_insights(report: DataFrame, path: str) -> None:
     """One JSON document per upload (a folder per upload_id)."""
     report.write.mode("overwrite").partitionBy(UPLOAD).json(path)

@@ -93,6 +93,11 @@ def ledger_insight_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.insight_report(ledger_rows(spark, data_dir), src.header_mapping(uploads))
 
 
+def ledger_insight_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subject and percentage behind each finding of the insight report."""
+    return insights.insight_figures(ledger_rows(spark, data_dir), ledger_insight_report(spark, data_dir))
+
+
 def ledger_upload_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return la.upload_duplicates(_uploads(spark, data_dir), read_table(spark, data_dir, "ledger_cells"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayframe.operators import budget, portfolio, reports, snapshots
+from stayframe.operators import budget, market, portfolio, reports, snapshots
 from stayframe.plans.stays import current, hotels, ingested
 from stayframe.sources.tables import read_table
 
@@ -29,6 +29,16 @@ def portfolio_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.portfolio_monthly_rollup(revpar_monthly(spark, data_dir), hotels(spark, data_dir))
 
 
+def hotel_market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hotel's closed months relative to the other hotels of its country."""
+    return market.hotel_market_index(revpar_monthly(spark, data_dir), hotels(spark, data_dir), ingested(spark, data_dir))
+
+
+def rate_shopping_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hotel's price per room against the rates that its competitors offered."""
+    return market.rate_shopping_gap(current(spark, data_dir), read_table(spark, data_dir, "competitor_rates"))
+
+
 def budget_history_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return budget.history_mean(_monthly(spark, data_dir))
 

@@ -67,7 +67,13 @@ class DailyRevenueForecaster:
 
 
 def daily_revenue(stays: DataFrame) -> DataFrame:
-    return revenue_daily(stays).withColumn("revenue", F.col("revenue").cast("double"))
+    """Revenue of each hotel and realised day.
+
+    Days after the extract that reports them hold bookings so far, not revenue; they
+    would pull levels and shapes down.
+    """
+    realised = stays.where(F.col("day") <= F.col("snapshot_date"))
+    return revenue_daily(realised).withColumn("revenue", F.col("revenue").cast("double"))
 
 
 def fit_forecaster(daily: DataFrame, reg_param: float = 0.01) -> DailyRevenueForecaster:
@@ -130,7 +136,7 @@ def evaluate(daily: DataFrame, holdout_days: int = 28, baseline_days: int = 30)
 
 
 def forecast(stays: DataFrame, horizon_days: int = 30) -> DataFrame:
-    """Fit on all history, then predict each hotel's ``horizon_days`` days after its last stay day.
+    """Fit on all history, then predict each hotel's ``horizon_days`` days after its last realised day.
 
     Output: hotel_id, day, predicted_revenue, flat_revenue (the trailing
     30-day mean, for comparison).

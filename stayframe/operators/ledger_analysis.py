@@ -223,7 +223,8 @@ def fill_values(
 ) -> DataFrame:
     """Placeholder revenue, cost and categories for rows lacking them, repeatable and flagged.
 
-    Opt-in. Revenue ~ Normal(mean, sd) by Box-Muller, cost = revenue x
+    Opt-in. EBITDA and margin are worked out where they are missing; supplied values
+    stay as they are. Revenue ~ Normal(mean, sd) by Box-Muller, cost = revenue x
     Uniform(low, high), categories drawn uniformly from fixed lists. Draws
     come from hashes of (seed, upload, row), so reruns and partitionings agree.
     """
@@ -253,6 +254,8 @@ def fill_values(
             "revenue_category": F.coalesce(F.col("revenue_category"), pick_rev),
             "cost_category": F.coalesce(F.col("cost_category"), pick_cost),
         }
+    ).withColumn("ebitda", F.coalesce(F.col("ebitda"), F.col("revenue") - F.col("cost"))).withColumn(
+        "profit_margin", F.coalesce(F.col("profit_margin"), ratio(F.col("ebitda"), F.col("revenue")))
     )
 
 

@@ -252,7 +252,8 @@ def booking_pace_to_actual(stays: DataFrame) -> DataFrame:
     For every delivery and stay month after its snapshot, on-the-books rooms and
     revenue (lines dated after the snapshot) are set against the month's actual
     figures in the current view; ``months_ahead`` counts calendar months from
-    the snapshot month to the stay month. One aggregation per (hotel, month,
+    the snapshot month to the stay month. Months whose newest figures still hold
+    bookings for later days have no final figures yet and are left out. One aggregation per (hotel, month,
     delivery) yields both sides; the month's actual is then summed over its
     deliveries by a window keyed by hotel and month.
     """
@@ -271,14 +272,16 @@ def booking_pace_to_actual(stays: DataFrame) -> DataFrame:
         money_sum0(F.when(F.col("_future"), F.col("ca_room"))).alias("otb_revenue"),
         sum0(F.when(F.col("_current"), F.col("n_rooms"))).alias("_cur_rooms"),
         money_sum0(F.when(F.col("_current"), F.col("ca_room"))).alias("_cur_revenue"),
+        F.count(F.when(F.col("_current") & F.col("_future"), True)).alias("_n_open"),
     )
     w_month = Window.partitionBy(HOTEL, "year_month")
     with_actual = per.withColumns(
         {
             "actual_rooms": F.sum("_cur_rooms").over(w_month).cast("bigint"),
             "actual_revenue": F.sum("_cur_revenue").over(w_month).cast("decimal(28,2)"),
+            "_n_open": F.sum("_n_open").over(w_month),
         }
-    ).where(F.col("_n_future") > 0)
+    ).where((F.col("_n_future") > 0) & (F.col("_n_open") == 0))
     months_ahead = (F.year("_month_day") * 12 + F.month("_month_day")) - (
         F.year("snapshot_date") * 12 + F.month("snapshot_date")
     )

@@ -85,7 +85,9 @@ def ledger_fill_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return la.fill_values(ledger_rows(spark, data_dir))
+    """All dated sheets, those without revenue or cost columns included, with placeholders for what they lack."""
+    dated = src.ingest_ledgers(_uploads(spark, data_dir), read_table(spark, data_dir, "ledger_cells"), required=["date"])
+    return la.fill_values(dated.rows)
 
 
 def ledger_insight_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -281,16 +281,18 @@ per AS (
     CAST(coalesce(sum(n_rooms) FILTER (WHERE future), 0) AS BIGINT) AS otb_rooms,
     CAST(coalesce(sum(ca_room) FILTER (WHERE future), 0) AS DECIMAL(28,2)) AS otb_revenue,
     coalesce(sum(n_rooms) FILTER (WHERE is_current), 0) AS cur_rooms,
-    coalesce(sum(ca_room) FILTER (WHERE is_current), 0) AS cur_revenue
+    coalesce(sum(ca_room) FILTER (WHERE is_current), 0) AS cur_revenue,
+    count(*) FILTER (WHERE is_current AND future) AS n_open
   FROM flagged GROUP BY ALL),
 w AS (
   SELECT *, CAST(sum(cur_rooms) OVER (PARTITION BY hotel_id, year_month) AS BIGINT) AS actual_rooms,
-    CAST(sum(cur_revenue) OVER (PARTITION BY hotel_id, year_month) AS DECIMAL(28,2)) AS actual_revenue
+    CAST(sum(cur_revenue) OVER (PARTITION BY hotel_id, year_month) AS DECIMAL(28,2)) AS actual_revenue,
+    sum(n_open) OVER (PARTITION BY hotel_id, year_month) AS month_open
   FROM per)
 SELECT hotel_id, file_id, snapshot_date, year_month,
   CAST((year(month_day) * 12 + month(month_day)) - (year(snapshot_date) * 12 + month(snapshot_date)) AS INTEGER)
     AS months_ahead,
   otb_rooms, otb_revenue, actual_rooms, actual_revenue,
   CAST(otb_revenue AS DOUBLE) / nullif(CAST(actual_revenue AS DOUBLE), 0) * 100.0 AS revenue_share_pct
-FROM w WHERE n_future > 0
+FROM w WHERE n_future > 0 AND month_open = 0
 """

@@ -20,6 +20,7 @@ one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -93,19 +94,19 @@ def _role_summary(mapping: DataFrame) -> DataFrame:
     )
 
 
-def ingest_ledgers(uploads: DataFrame, cells: DataFrame) -> LedgerResult:
+def ingest_ledgers(uploads: DataFrame, cells: DataFrame, required: Sequence[str] = REQUIRED_ROLES) -> LedgerResult:
     """Type every accepted sheet into canonical ledger rows.
 
     Output: upload_id, hotel_id, row_no, date, revenue, cost, ebitda,
-    profit_margin, revenue_category, cost_category. A sheet lacking a date,
-    revenue or cost column is rejected with the missing roles named.
+    profit_margin, revenue_category, cost_category. A sheet lacking a ``required``
+    column is rejected with the missing roles named; other roles that it lacks are null.
     """
     mapping = header_mapping(uploads)
     roles = uploads.select("upload_id", "hotel_id").join(_role_summary(mapping), "upload_id", "left").na.fill(
         0, [f"n_{r}" for r in ROLES]
     )
     missing = F.array_compact(
-        F.array(*[F.when(F.col(f"n_{r}") == 0, F.lit(r)) for r in REQUIRED_ROLES])
+        F.array(*[F.when(F.col(f"n_{r}") == 0, F.lit(r)) for r in required])
     )
     roles = roles.withColumn("missing", missing)
     accepted = roles.where(F.size("missing") == 0)
@@ -138,8 +139,8 @@ def ingest_ledgers(uploads: DataFrame, cells: DataFrame) -> LedgerResult:
         F.max(F.when(role_is("cost_category"), F.col("text"))).alias("cost_category"),
     )
     j = per_row.join(accepted, "upload_id")
-    revenue = F.when(F.col("n_revenue") == 1, F.col("_rev_one")).otherwise(F.coalesce(F.col("_rev_sum"), F.lit(0.0)))
-    cost = F.when(F.col("n_cost") == 1, F.col("_cost_one")).otherwise(F.coalesce(F.col("_cost_sum"), F.lit(0.0)))
+    revenue = F.when(F.col("n_revenue") <= 1, F.col("_rev_one")).otherwise(F.coalesce(F.col("_rev_sum"), F.lit(0.0)))
+    cost = F.when(F.col("n_cost") <= 1, F.col("_cost_one")).otherwise(F.coalesce(F.col("_cost_sum"), F.lit(0.0)))
     rows = (
         j.withColumns({"revenue": revenue, "cost": cost})
         .withColumn(

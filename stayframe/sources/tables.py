@@ -53,6 +53,21 @@ def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def read_partitions(spark: SparkSession, path: str, column: str, values: list[int], schema: str) -> DataFrame:
+    """The folders ``column=value`` of a partitioned table; values without a folder have no rows.
+
+    Other folders are neither listed nor read, however many there are.
+    """
+    base = path.rstrip("/")
+    reader = spark.read.schema(f"{schema}, {column} BIGINT").option("basePath", base)
+    try:
+        return reader.parquet(f"{base}/{column}={{{','.join(map(str, values))}}}")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], f"{schema}, {column} BIGINT")
+
+
 def require_checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder (``spark.checkpoint.dir``), which upserts cut lineage into."""
     sc = spark.sparkContext

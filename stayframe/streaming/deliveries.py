@@ -8,9 +8,8 @@ Landing layout (one folder per landing zone):
   (extract_files columns) once its lines are complete.
 
 The stream watches the manifest folder only. Each micro-batch reads the lines
-of its own deliveries: the semi-join on the ``file_id`` partition column lets
-Spark prune every other delivery's folder, so a batch costs the size of the
-batch, not of the history.
+of its own deliveries, by their folders' names, so a batch costs the size of
+the batch, not of the history.
 
 Outputs are written so that re-running a micro-batch (after a crash between
 the write and the checkpoint commit) gives the same tables:
@@ -29,6 +28,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,12 +37,17 @@ from stayframe.functions.dates import with_calendar
 from stayframe.operators.current import newest_lines
 from stayframe.operators.reports import monthly_summary
 from stayframe.sources.extracts import STAY_COLUMNS, ingest_extracts
-from stayframe.sources.tables import read_if_exists, require_checkpoint_dir
+from stayframe.sources.tables import clustered_for_write, read_if_exists, read_partitions, require_checkpoint_dir
 
 MANIFEST_SCHEMA = (
     "file_id BIGINT, hotel_id BIGINT, file_name STRING, received_at TIMESTAMP, byte_size BIGINT, "
     "sheet_names ARRAY<STRING>"
 )
+LINES_SCHEMA = (
+    "hotel_id BIGINT, source_file STRING, day STRING, type_0 STRING, type_1 STRING, sous_type STRING, "
+    "nbre_ch BIGINT, nbre_clients BIGINT, ca_chambre DECIMAL(18,2), room_pm DOUBLE, pm_total_chambre DOUBLE, "
+    "ca_total DECIMAL(18,2), nb_ch_facturees BIGINT, pct_ca DOUBLE"
+)
 CURRENT_KEY = ["hotel_id"]
 
 
@@ -69,7 +74,8 @@ class DeliveryStreamPaths:
 def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Replace the partitions ``df`` covers, leaving every other partition as it is."""
     (
-        df.write.mode("overwrite")
+        clustered_for_write(df, list(partition_cols))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -93,21 +99,21 @@ class DeliveryBatchWriter:
     def __call__(self, manifests: DataFrame, batch_id: int) -> None:
         spark = manifests.sparkSession
         batch = manifests.dropDuplicates(["file_id"])
-        lines = (
-            spark.read.parquet(self.paths.lines)
-            .withColumn("file_id", F.col("file_id").cast("bigint"))
-            .join(batch.select("file_id"), "file_id", "left_semi")
-        )
-        result = ingest_extracts(batch, lines)
+        ids = [r.file_id for r in batch.select("file_id").collect()]  # one number for each delivery of the batch
+        result = ingest_extracts(batch, read_partitions(spark, self.paths.lines, "file_id", ids, LINES_SCHEMA))
         tag = F.lit(batch_id).cast("bigint")
-        _overwrite_partitions(
-            result.stays.withColumn("ingest_batch", tag), self.paths.stays, "hotel_id", "extract_year", "ingest_batch"
-        )
+        stays = result.stays.persist(StorageLevel.MEMORY_AND_DISK)  # several tables are written from it
+        try:
+            _overwrite_partitions(
+                stays.withColumn("ingest_batch", tag), self.paths.stays, "hotel_id", "extract_year", "ingest_batch"
+            )
+            if self.paths.current:
+                self._update_current(spark, stays, batch)
+        finally:
+            stays.unpersist()
         q = self.paths.quarantine.rstrip("/")
         _overwrite_partitions(result.rejected_files.withColumn("ingest_batch", tag), f"{q}/rejected_files", "ingest_batch")
         _overwrite_partitions(result.bad_lines.withColumn("ingest_batch", tag), f"{q}/bad_lines", "ingest_batch")
-        if self.paths.current:
-            self._update_current(spark, result.stays, batch)
 
     def _update_current(self, spark: SparkSession, new_stays: DataFrame, batch: DataFrame) -> None:
         touched = new_stays.select(*CURRENT_KEY).distinct()

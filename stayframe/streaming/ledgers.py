@@ -7,8 +7,7 @@ Landing layout:
 * ``<landing>/uploads/`` receives the upload's manifest row (ledger_uploads
   columns) once its cells are complete.
 
-Each micro-batch reads only its own uploads' cells (partition pruning on
-``upload_id``), types them, and writes the rows into its own ``ingest_batch``
+Each micro-batch reads only its own uploads' folders of cells, types them, and writes the rows into its own ``ingest_batch``
 partition of the ledger table by dynamic overwrite, so a retried batch
 replaces itself and nothing is loaded twice. A sheet uploaded twice under two
 upload ids is loaded twice, as two uploads.
@@ -23,11 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayframe.sources.ledger import ingest_ledgers
+from stayframe.sources.tables import clustered_for_write, read_partitions
 
 UPLOAD_SCHEMA = (
     "upload_id BIGINT, hotel_id BIGINT, file_name STRING, uploaded_at TIMESTAMP, file_format STRING, "
     "headers ARRAY<STRING>"
 )
+CELLS_SCHEMA = "row_no INT, col_no INT, cell STRING"
 LEDGER_COLUMNS = [
     "upload_id", "hotel_id", "row_no", "date", "revenue", "cost", "ebitda", "profit_margin",
     "revenue_category", "cost_category",
@@ -59,15 +60,11 @@ class LedgerBatchWriter:
     def __call__(self, uploads: DataFrame, batch_id: int) -> None:
         spark = uploads.sparkSession
         batch = uploads.dropDuplicates(["upload_id"])
-        cells = (
-            spark.read.parquet(self.paths.cells)
-            .withColumn("upload_id", F.col("upload_id").cast("bigint"))
-            .join(batch.select("upload_id"), "upload_id", "left_semi")
-        )
-        result = ingest_ledgers(batch, cells)
+        ids = [r.upload_id for r in batch.select("upload_id").collect()]  # one number for each sheet of the batch
+        result = ingest_ledgers(batch, read_partitions(spark, self.paths.cells, "upload_id", ids, CELLS_SCHEMA))
         tag = F.lit(batch_id).cast("bigint")
         (
-            result.rows.withColumn("ingest_batch", tag)
+            clustered_for_write(result.rows.withColumn("ingest_batch", tag), ["hotel_id", "ingest_batch"])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("hotel_id", "ingest_batch")

@@ -8,6 +8,7 @@ from stayframe.operators import ledger_analysis as la
 from stayframe.operators.stay_metrics import adr_percentiles
 from stayframe.plans import ledger as lq
 from stayframe.plans import stays as sq
+from stayframe.sources.ledger import ingest_ledgers
 
 
 def test_adr_percentiles_within_rank_tolerance(spark, data_root):
@@ -45,7 +46,20 @@ def test_placeholder_values_are_repeatable_and_only_fill_gaps(spark, data_root):
             assert r.revenue == o.revenue and not r.revenue_filled
         if o.cost is None:
             assert r.cost_filled and 0.6 * r.revenue - 1e-6 <= r.cost <= 0.8 * r.revenue + 1e-6
-    filled = [r.revenue for r in a if r.revenue_filled]
-    if len(filled) > 30:
-        mean = sum(filled) / len(filled)
-        assert 90000 < mean < 110000
+
+
+def test_sheet_with_dates_only_gets_every_figure(spark):
+    uploads = spark.createDataFrame([(1, 7, ["Period"]), (2, 7, ["date", "Sales"])], "upload_id long, hotel_id long, headers array<string>")
+    cells = spark.createDataFrame(
+        [(1, row, 1, f"{2000 + row // 12}-{row % 12 + 1:02d}-01") for row in range(200)] + [(2, 1, 1, "2024-01-31"), (2, 1, 2, "5000")],
+        "upload_id long, row_no int, col_no int, cell string",
+    )
+    assert ingest_ledgers(uploads, cells).rows.count() == 0
+    rows = la.fill_values(ingest_ledgers(uploads, cells, required=["date"]).rows).collect()
+    assert len(rows) == 201
+    for r in rows:
+        assert None not in (r.date, r.revenue, r.cost, r.revenue_category, r.cost_category)
+        assert math.isclose(r.ebitda, r.revenue - r.cost) and math.isclose(r.profit_margin, r.ebitda / r.revenue)
+    assert [(r.revenue, r.revenue_filled, r.cost_filled) for r in rows if r.upload_id == 2] == [(5000.0, False, True)]
+    drawn = [r.revenue for r in rows if r.revenue_filled]
+    assert 97_000 < sum(drawn) / len(drawn) < 103_000

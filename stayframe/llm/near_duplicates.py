@@ -267,8 +267,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """``docs`` without the near duplicates: of each group only the document with the least id stays.
 
-    Rows with a null id stay, as nothing tells them apart.
+    Rows are told apart by id and text, so different texts under one id are judged each by
+    its own group, and a row that is repeated as a whole stays once. Null ids come last.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, max_distance)
-    removed = groups.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(removed, id_col, "left_anti").select(docs.columns)
+    row_key = F.struct(docs[id_col].isNull().alias("unnamed"), docs[id_col].alias("id"), F.xxhash64(docs[text_col]).alias("text"))
+    groups = near_duplicates(docs.select(row_key.alias("key"), docs[text_col].alias("text")), "key", "text", shingle_words, max_distance)
+    rows = groups.groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
+    marked = cut_lineage(rows.where("doc_id != first or n > 1"))
+    repeated = marked.where("doc_id = first")
+    kept = docs.join(marked, row_key == marked["doc_id"], "left_anti")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(docs.join(repeated, row_key == repeated["doc_id"], "left_semi").dropDuplicates([id_col, text_col]))

@@ -121,6 +121,15 @@ def test_one_of_each_group_stays(odd):
     assert {1, 3, 6, 8} <= ids and not {2, 4, 14} & ids
 
 
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    rng = random.Random(8)
+    one, two, three, four = (sentence(rng, 60) for _ in range(4))
+    rows = [(1, one), (2, one), (2, two), (3, three), (3, three), (None, three), (None, four), (None, four)]
+    docs = spark.createDataFrame([(i, t, None, None, None, *EXTRA) for i, t in rows], SCHEMA)
+    kept = [(r.doc_id, r.text) for r in near_duplicates.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (2, two), (3, three), (None, four)], key=str)
+
+
 def test_quality_measures_match_plain_counts(spark):
     rng = random.Random(4)
     line = sentence(rng, 12)

@@ -190,13 +190,41 @@ def test_packing_round_trip(spark):
         assert size == 256 or size < 256 and size & (size - 1) == 0
 
 
-def test_mixture_follows_weights_and_deficits():
+def test_mixture_follows_weights():
     queues = {s: [((s, i), 100) for i in range(300)] for s in "ab"}
-    pieces = list(packing.serve(queues, {"a": 3.0, "b": 1.0}, {}, 1000))
-    early = Counter(d[0] for d, *_, sequence, _ in pieces if sequence < 20)
+    pieces = list(packing.serve(queues, {"a": 3.0, "b": 1.0}, 1000))
+    early = Counter()
+    for document, _, length, sequence, _ in pieces:
+        if sequence < 20:
+            early[document[0]] += length
     assert 0.7 < early["a"] / early.total() < 0.8
-    owed = [d[0] for d, *_ in packing.serve(queues, {"a": 1.0, "b": 1.0}, {"b": 500}, 1000)]
-    assert owed[:5] == ["b"] * 5
+
+
+def test_every_window_follows_the_weights():
+    """Documents far longer than a window leave room for the other sources too."""
+    queues = {"a": [("a", 9000)] * 3, "b": [("b", 50)] * 180, "c": [("c", 7)] * 2}
+    pieces = list(packing.serve(queues, {"a": 3.0, "b": 1.0, "c": 0.0}, 1000))
+    shares = Counter()
+    for document, _, length, sequence, _ in pieces:
+        shares[sequence, document] += length
+    assert all(abs(shares[i, "a"] - 750) <= 1 and abs(shares[i, "b"] - 250) <= 1 for i in range(36))
+    assert shares[36, "a"] + shares[36, "b"] + shares[36, "c"] <= 16 and sum(shares.values()) == 36014
+
+
+def test_every_packed_window_is_a_copy_of_the_whole(spark):
+    """Also where documents are cut between parts and each source comes in one block."""
+    rng = random.Random(12)
+    rows = [(i, sentence(rng, 900 if i % 9 == 0 else 20), "abc"[i // 30]) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = packing.pack(docs, VOCABULARY, window=256, tokens_per_part=4000).toPandas()
+    target = pieces.groupby("source")["length"].sum() / pieces["length"].sum()
+    windows = pieces.pivot_table(index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
+    full = windows[windows.sum(axis=1) == 256]
+    assert len(full) > 50 and ((full - 256 * target).abs() <= 3).all(axis=None)
+    weighted = packing.pack(docs, VOCABULARY, window=256, mixture={"a": 2, "b": 1, "c": 1}, tokens_per_part=4000).toPandas()
+    assert weighted["length"].sum() == pieces["length"].sum()
+    first = weighted[weighted["sequence_id"] < 9].groupby(["sequence_id", "source"])["length"].sum().unstack()
+    assert ((first - [128, 64, 64]).abs() <= 3).all(axis=None)
 
 
 def test_token_counts_match_greedy_search(odd):

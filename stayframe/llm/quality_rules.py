@@ -15,10 +15,20 @@ from stayframe.llm.shared import SPACES
 SYMBOLS = r"[#*$%&|<>]"
 #: What menus and breadcrumbs put between their entries.
 SEPARATORS = r"\s[|»›>•·/]\s"
-#: Phrases of page furniture; they count in short lines only.
+#: Heading, list and quotation marks before the words of a line.
+LEADING_MARKS = r"^(?:\s*(?:#{1,6}|[*>])\s)+(?=.*\p{L})"
+#: Phrases of page furniture; they count in short lines only. What prose also says ("a sign in the
+#: window", "bake the cookies") counts only where it is worded as an instruction, a link or a notice.
 BOILERPLATE = (
-    r"(?i)all rights reserved|licensed under|terms of (use|service)|privacy policy|cookie|enable javascript"
-    r"|click here|sign (in|up)|log in|subscribe|share on|©"
+    r"(?i)©|\b(?:all rights reserved|licensed under|(?<!\bin )terms of (?:use|service)|privacy policy|enable javascript|click here"
+    r"|(?=sign |log |subscribe)(?<=^\W{0,9}|[.!?:|»›•·/(]\s{0,3}|\b(?:please|or|like and|you must|you need to|you have to)\s)"
+    r"(?:sign in|sign up|log in|subscribe)(?=\W*$|\s*[.!?:|»›•·/)]|\s(?:to|with|for|now|here|today|or|via|using|below)\b)"
+    r"|subscribe to (?:our|this|the) (?:newsletter|channel|blog|feed|podcast|mailing list)"
+    r"|share on(?=\W*$|:|\s(?:facebook|twitter|x|linkedin|whatsapp|pinterest|reddit|tumblr|telegram|social media)\b)"
+    r"|cookies? (?:policy|settings|consent|preferences|notice)|use of cookies|(?:site|website|page|service|shop|app) uses (?:\w+ )?cookies"
+    r"|(?:accept|reject|allow|manage|enable|disable)(?: all| our| your)? cookies"
+    r"|we use (?:\w+ )?cookies (?:and similar|on (?:this|our)|to (?:improve|give|ensure|make sure|personali|analy|provide|enhance|offer|deliver|help|remember))"
+    r"|(?<=^\W{0,9}|[|»›•·/]\s{0,3})cookies?(?=\W*$|\s*[|»›•·/]))\b"
 )
 WINDOW = 5
 
@@ -30,13 +40,16 @@ def _count(text: Column, pattern: str) -> Column:
 def good_line(line: Column, short_line: int = 120) -> Column:
     """Whether a line passes all rules.
 
-    * punctuation: fewer than one symbol or exclamation mark for three words;
+    * punctuation: fewer than one symbol or exclamation mark for three words, without heading and list marks;
     * navigation: fewer than three menu separators;
     * boilerplate: no phrase of page furniture in a line of up to ``short_line`` characters.
     """
-    marks = _count(line, r"[#*$%&|<>!]")
+    def few_marks(line: Column) -> Column:
+        marks = _count(line, r"[#*$%&|<>!]")
+        return (marks < 2) | (3 * marks < _count(line, r"\s+") + 1)
+
     return (
-        ((marks < 2) | (3 * marks < _count(line, r"\s+") + 1))
+        (few_marks(line) | few_marks(F.regexp_replace(line, LEADING_MARKS, "")))
         & (_count(line, SEPARATORS) < 3)
         & ~((F.length(line) <= short_line) & line.rlike(BOILERPLATE))
     )

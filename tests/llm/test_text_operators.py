@@ -155,6 +155,21 @@ def test_lines_are_cleaned_and_ruined_texts_rejected(spark):
     assert tuple(kept.first())[5:] == EXTRA
 
 
+def test_line_rules_tell_prose_from_page_furniture(spark):
+    prose = [
+        "They had a hand in the design in May.", "The catalog in the hall is old.", "A dialog in two acts.", "Put another log in the fire.",
+        "There was a sign in the window.", "We share only what we know.", "His share on the exchange fell.", "Bake each cookie for ten minutes.",
+        "I subscribe to that view.", "In terms of service, the inn is good.", "## Related Work", "### Results", "> > Quoted twice", "* * A nested item",
+    ]
+    furniture = [
+        "All rights reserved.", "Licensed under CC BY-NC 4.0.", "Terms of use", "Sign in", "Home | Log in", "Please sign up to comment.", "Not a member? Sign up now!",
+        "Subscribe to our newsletter", "Subscribe", "Share on Facebook", "We use cookies to improve your visit.", "Accept all cookies", "Privacy | Cookies",
+        "This website uses cookies.", "Click here", "© 2020 Example", "## $$$ win !!!", "* * *",
+    ]
+    lines = spark.createDataFrame([(x,) for x in prose + furniture], "line string")
+    assert [r.line for r in lines.where(quality_rules.good_line(F.col("line"))).collect()] == prose
+
+
 def test_leaks_found_and_clean_texts_left(spark):
     rng = random.Random(6)
     items = [sentence(rng, n) for n in (9, 25, 40, 40, 3)]

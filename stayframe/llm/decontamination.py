@@ -1,23 +1,18 @@
-"""Documents that contain benchmark items, found by SimHash over item-sized windows.
-
-For each item, windows of as many words as the item has slide over a document. Every
-window gets a 64-bit SimHash of its words. An index of the items' fingerprints, cut
-into four blocks of 16 bits, returns every item within 15 bits of a window: of 15
-differing bits at most 3 fall into one of the four blocks, and the index knows all
-values within 3 bits of each item's block. A candidate counts once the five-word
-shingles of window and item, each weighted by how often it occurs, are as similar as
-asked.
-
-Such a window shares at least one shingle with its item. A lookup of each shingle
-therefore tells where fingerprints are needed at all, which spares most text the work
-and loses nothing.
+"""Documents that contain benchmark items, found by the five-word shingles that they share.
+
+For each item, windows of as many words as the item has slide over a document. A window
+counts once its shingles and the item's, each weighted by how often it occurs, are as
+similar as asked.
+
+An index knows the items of each shingle. Similarity needs a certain number of shared
+shingles, so counting an item's shingles in a document tells which windows can be similar
+enough. Only these are compared, which spares most text the work and loses nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, reduce
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -27,8 +22,6 @@ from pyspark.sql import functions as F
 from stayframe.llm.shared import Spans, mixed
 
 SHINGLE = 5
-BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 4, 16, 3
-RADIUS = BLOCKS * BLOCK_RADIUS + BLOCKS - 1
 CHUNK = 1 << 20  # bytes of text whose words are hashed at once
 MATCH = "array<struct<item:int,start_word:int,n_words:int,similarity:double>>"
 
@@ -57,91 +50,64 @@ def shingle_hashes(words: np.ndarray) -> np.ndarray:
     return mixed(out)
 
 
-def _window_prints(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """SimHash of the windows ``words[start : start + length]``."""
-    bits = np.unpackbits(words.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
-    sums = np.concatenate((np.zeros((1, 64), np.int32), np.cumsum(bits, axis=0, dtype=np.int32)))
-    counts = sums[starts + lengths] - sums[starts]
-    return np.packbits(2 * counts > lengths[:, None], axis=1).view(">u8").ravel().astype(np.uint64)
-
-
 class ItemIndex:
-    """Benchmark items by shingle and by blocks of their fingerprints."""
+    """Benchmark items by shingle."""
 
     def __init__(self, texts: tuple[str, ...]):
-        self.words = word_hashes(list(texts))
-        self.lengths = np.array([len(w) for w in self.words], np.int64)
-        self.usable = np.flatnonzero(self.lengths >= SHINGLE)
-        self.shingles = [np.unique(shingle_hashes(w), return_counts=True) for w in self.words]
-        self.known = np.unique(np.concatenate([s for s, _ in self.shingles] + [np.zeros(0, np.uint64)]))
+        words = word_hashes(list(texts))
+        self.lengths = np.array([len(w) for w in words], np.int64)
+        self.shingles = [np.unique(shingle_hashes(w), return_counts=True) for w in words]
+        every = np.concatenate([s for s, _ in self.shingles] + [np.zeros(0, np.uint64)])
+        order = np.argsort(every, kind="stable")
+        self.items = np.repeat(np.arange(len(texts)), [len(s) for s, _ in self.shingles])[order]
+        self.known, first = np.unique(every[order], return_index=True)
+        self.first = np.append(first, len(every))
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.known >> np.uint64(42)] = True
-        self.window_lengths = np.unique(self.lengths[self.usable])
-        self.prints = np.zeros(len(texts), np.uint64)
-        for i in self.usable:
-            self.prints[i] = _window_prints(self.words[i], np.array([0]), self.lengths[i : i + 1])[0]
-        near = [sum(1 << b for b in c) for n in range(BLOCK_RADIUS + 1) for c in combinations(range(BLOCK_BITS), n)]
-        self.blocks = []
-        for block in range(BLOCKS):
-            values = (self._block(self.prints[self.usable], block)[:, None] ^ np.array(near)).ravel()
-            items = np.repeat(self.usable, len(near))
-            order = np.argsort(values, kind="stable")
-            first = np.searchsorted(values[order], np.arange((1 << BLOCK_BITS) + 1))
-            self.blocks.append((first, items[order]))
-
-    @staticmethod
-    def _block(prints: np.ndarray, block: int) -> np.ndarray:
-        return ((prints >> np.uint64(block * BLOCK_BITS)) & np.uint64((1 << BLOCK_BITS) - 1)).astype(np.int64)
-
-    def shared(self, shingles: np.ndarray) -> np.ndarray:
-        """Places of the shingles that occur in any item."""
+
+    def shared(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs (place in ``shingles``, item that has the shingle), by item, then place."""
         at = np.flatnonzero(self.seen[shingles >> np.uint64(42)])
         if not len(at):
-            return at
-        place = np.minimum(np.searchsorted(self.known, shingles[at]), len(self.known) - 1)
-        return at[self.known[place] == shingles[at]]
-
-    def within_radius(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (place in ``prints``, item) that differ in at most ``RADIUS`` bits."""
-        pairs = []
-        for block, (first, items) in enumerate(self.blocks):
-            value = self._block(prints, block)
-            counts = first[value + 1] - first[value]
-            place = np.repeat(np.arange(len(prints)), counts)
-            offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            item = items[first[value][place] + offset]
-            close = np.bitwise_count(prints[place] ^ self.prints[item]) <= RADIUS
-            pairs.append(place[close] * len(self.prints) + item[close])
-        return np.divmod(np.unique(np.concatenate(pairs)), len(self.prints))
+            return at, at
+        known = np.minimum(np.searchsorted(self.known, shingles[at]), len(self.known) - 1)
+        same = self.known[known] == shingles[at]
+        at, known = at[same], known[same]
+        counts = self.first[known + 1] - self.first[known]
+        offset = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        items = self.items[np.repeat(self.first[known], counts) + offset]
+        order = np.argsort(items, kind="stable")
+        return np.repeat(at, counts)[order], items[order]
 
     def matches(self, words: np.ndarray, threshold: float) -> list[dict]:
         """For each item in a document its most similar window, if similar enough."""
         if len(words) < SHINGLE:
             return []
         shingles = shingle_hashes(words)
-        hits = self.shared(shingles)
-        if not len(hits):
-            return []
-        starts, lengths = [], []
-        for length in self.window_lengths:
-            width = min(length, len(words))
-            # All windows around a hit, merged where hits lie close together.
-            low, high = np.maximum(hits - (width - SHINGLE), 0), np.minimum(hits, len(words) - width)
-            low = np.maximum(low, np.concatenate(([0], np.maximum.accumulate(high)[:-1] + 1)))
-            counts = np.maximum(high - low + 1, 0)
-            at = np.repeat(low - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-            starts.append(at)
-            lengths.append(np.full(len(at), length))
-        starts, lengths = np.concatenate(starts), np.concatenate(lengths)
-        widths = np.minimum(lengths, len(words))
-        place, item = self.within_radius(_window_prints(words, starts, widths))
-        sized = self.lengths[item] == lengths[place]
-        best: dict[int, tuple] = {}
-        for p, i in zip(place[sized].tolist(), item[sized].tolist()):
-            alike = self._similarity(shingles[starts[p] : starts[p] + widths[p] - SHINGLE + 1], i)
-            if alike >= threshold and alike > best.get(i, (0,))[0]:
-                best[i] = alike, int(starts[p]), int(widths[p])
-        return [{"item": i, "start_word": s, "n_words": n, "similarity": a} for i, (a, s, n) in sorted(best.items())]
+        places, items = self.shared(shingles)
+        found = []
+        bounds = np.flatnonzero(np.diff(items, prepend=-1, append=-1)) if len(items) else []
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            item, hits = int(items[a]), places[a:b]
+            width = int(min(self.lengths[item], len(words)))
+            size = width - SHINGLE + 1
+            # Twice the shared weight over both weights; a window shares no more than its hits.
+            most = 2.0 / float(size + self.lengths[item] - SHINGLE + 1)
+            if len(hits) * most < threshold - 1e-9:
+                continue
+            starts = np.arange(max(0, hits[0] - size + 1), min(hits[-1], len(words) - width) + 1)
+            bound = (np.searchsorted(hits, starts + size) - np.searchsorted(hits, starts)) * most
+            best, place = 0.0, 0
+            # The most promising windows first: the rest can't be better once their bound is lower.
+            for w in np.argsort(-bound, kind="stable").tolist():
+                if bound[w] < threshold - 1e-9 or bound[w] <= best:
+                    break
+                alike = self._similarity(shingles[starts[w] : starts[w] + size], item)
+                if alike > best:
+                    best, place = alike, int(starts[w])
+            if best >= threshold:
+                found.append({"item": item, "start_word": place, "n_words": width, "similarity": best})
+        return found
 
     def _similarity(self, window: np.ndarray, item: int) -> float:
         """Twice the weight that both have, over the weight of both."""

@@ -189,6 +189,26 @@ def test_leaks_found_and_clean_texts_left(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_no_similar_window_is_missed():
+    """Items with their ends cut off or words changed, against a comparison of all windows."""
+    rng = random.Random(13)
+    items = [sentence(rng, rng.randint(8, 60)) for _ in range(60)] + ["tick tock " * 9]
+    index = decontamination.ItemIndex(tuple(items))
+    n_found = 0
+    for i, item in enumerate(items):
+        words = item.split()
+        for cut in (0, 0.1, 0.13, 0.15, 0.2):
+            text = f"{sentence(rng, 30)} {' '.join(words[: len(words) - round(cut * len(words))])} {sentence(rng, 30)}".split()
+            best = 0
+            for start in range(len(text) - len(words) + 1):
+                mine, theirs = (Counter(tuple(w[k : k + 5]) for k in range(len(w) - 4)) for w in (text[start : start + len(words)], words))
+                best = max(best, 2 * (mine & theirs).total() / (mine.total() + theirs.total()))
+            found = {m["item"]: m["similarity"] for m in index.matches(decontamination.word_hashes([" ".join(text)])[0], 0.8)}
+            assert found == ({i: best} if best >= 0.8 else {})
+            n_found += len(found)
+    assert n_found > 200
+
+
 def test_packing_round_trip(spark):
     texts = odd_texts() + ["two  spaces", "a\n b \n c  ", "end <|endoftext|> of", "it's 100% tab\t\tx"] + [sentence(random.Random(i), 50 * i) for i in range(9)]
     docs = documents(spark, texts)

@@ -11,6 +11,7 @@ enough. Only these are compared, which spares most text the work and loses nothi
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 
@@ -25,12 +26,14 @@ SHINGLE = 5
 CHUNK = 1 << 20  # bytes of text whose words are hashed at once
 MATCH = "array<struct<item:int,start_word:int,n_words:int,similarity:double>>"
 
+#: Kana and ideographs: scripts without spaces, where each character counts as a word.
+_OWN_WORD = re.compile("[\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U000323af]")
 _WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 def word_hashes(texts: list[str]) -> list[np.ndarray]:
-    """The hashes of each text's words: runs of letters, digits and non-ASCII characters, in lower case."""
-    parts = [t.lower().encode() for t in texts]
+    """The hashes of each text's words: runs of letters, digits and non-ASCII characters, in lower case; single kana and ideographs."""
+    parts = [(t if t.isascii() else _OWN_WORD.sub(r" \g<0> ", t)).lower().encode() for t in texts]
     data = np.frombuffer(b" ".join(parts) + b" ", np.uint8)
     inside = _WORD_BYTE[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1

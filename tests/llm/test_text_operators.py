@@ -209,6 +209,13 @@ def test_no_similar_window_is_missed():
     assert n_found > 200
 
 
+def test_items_without_spaces_are_found():
+    item = "次の都市のうち日本の首都はどれですか"
+    index = decontamination.ItemIndex((item, "short"))
+    texts = [f"これは文章です。{item}。終わり", "これは別の文章です。首都の話ではありません", f"An English text and {item}"]
+    assert [[m["similarity"] for m in index.matches(w, 0.8)] for w in decontamination.word_hashes(texts)] == [[1.0], [], [1.0]]
+
+
 def test_packing_round_trip(spark):
     texts = odd_texts() + ["two  spaces", "a\n b \n c  ", "end <|endoftext|> of", "it's 100% tab\t\tx"] + [sentence(random.Random(i), 50 * i) for i in range(9)]
     docs = documents(spark, texts)

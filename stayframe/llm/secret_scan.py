@@ -29,6 +29,12 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _SIGNED = re.compile(r"ey[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 _ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]*KEY-----(.+?)-----END [A-Z0-9 ]*KEY-----", re.S)
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
+#: What may interrupt encoded data: white space, real or escaped, escaped slashes, and the joints of string literals.
+_BREAK = re.compile(r"""(?:\\+[nrt]|\\*\s|\\+(?=/)|\\*["'][\s+,.\\]*["'])+""")
+_PIECE = re.compile(r"[A-Za-z0-9+/_-]+")
+#: How private keys begin in base64 and hexadecimal.
+_KEY_START = re.compile(r"(?:M[A-I]|b3BlbnNzaC1r|30)[A-Za-z0-9+/_-]{14}")
+_OPENSSH = b"openssh-key-v1\0"
 
 
 def _base64(text: str) -> bytes:
@@ -61,9 +67,8 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
 
 def is_private_key(data: bytes) -> bool:
     """Whether decoded bytes are a private key: PKCS#8, PKCS#1, SEC 1, an encrypted PKCS#8, or OpenSSH's own format."""
-    magic = b"openssh-key-v1\0"
-    if data.startswith(magic):
-        at, lengths = len(magic), 0
+    if data.startswith(_OPENSSH):
+        at, lengths = len(_OPENSSH), 0
         while lengths < 3 and at + 4 <= len(data):  # cipher, derivation and its options, each after its length
             at += 4 + int.from_bytes(data[at : at + 4], "big")
             lengths += 1
@@ -86,6 +91,54 @@ def is_private_key(data: bytes) -> bool:
     return len(tags) >= 9 and tags[:9] == [integer] * 9
 
 
+def _stated_size(data: bytes) -> int:
+    """The size that a key's first bytes state for the whole; 0 if they are no key's."""
+    number = lambda at: int.from_bytes(data[at : at + 4], "big")
+    if data.startswith(_OPENSSH):
+        at = len(_OPENSSH)
+        for _ in range(3):  # cipher, derivation and its options
+            at += 4 + number(at)
+        keys, at = number(at), at + 4
+        for _ in range(min(keys, 16) + 1):  # public keys and the private part
+            at += 4 + number(at)
+        return at
+    if data[:1] != b"\x30" or len(data) < 6:
+        return 0
+    octets = data[1] & 0x7F if data[1] & 0x80 else 0
+    return 2 + octets + (int.from_bytes(data[2 : 2 + octets], "big") if octets else data[1]) if octets <= 4 else 0
+
+
+def _key_end(text: str, start: int) -> int | None:
+    """Where the encoded private key that begins at ``start`` ends, over line breaks; None if there is none.
+
+    The key states its own size, so words that follow it are not taken for a part of it.
+    """
+    hexadecimal = text.startswith("30", start)
+    decode = (lambda t: bytes.fromhex(t) if re.fullmatch(r"(?:[0-9A-Fa-f]{2})+", t) else b"") if hexadecimal else _base64
+    digits = lambda size: 2 * size if hexadecimal else -(-4 * size // 3)
+    pieces, held, at = [], 0, start
+    needed = digits(_stated_size(decode(text[start : start + 16])))
+    openssh = text.startswith("b3Blbn", start)
+    if not (openssh or 0 < needed <= len(text) - start):
+        return None
+    while piece := _PIECE.match(text, at):
+        pieces.append(piece[0])
+        held += len(piece[0])
+        if openssh:
+            whole = "".join(pieces)
+            needed = digits(_stated_size(decode(whole[: len(whole) // 4 * 4])))
+        if 0 < needed <= held:
+            end = piece.end() - (held - needed)
+            if not is_private_key(decode("".join(pieces)[:needed])):
+                return None
+            return end + len(re.match("={0,2}", text[end : end + 2])[0])
+        gap = _BREAK.match(text, piece.end())
+        if not gap:
+            return None
+        at = gap.end()
+    return None
+
+
 def is_signed_token(text: str) -> bool:
     """Whether the part before the first dot decodes to a JSON object that names an algorithm."""
     try:
@@ -111,7 +164,14 @@ def scan(text: str) -> list[tuple[str, int, int]]:
         found += [("signed_token", *m.span()) for m in _SIGNED.finditer(text) if is_signed_token(m[0])]
     keys = []
     if "-----BEGIN " in text:
-        keys = [m.span() for m in _ARMOURED.finditer(text) if is_private_key(_base64(m[1]))]
+        keys = [m.span() for m in _ARMOURED.finditer(text) if is_private_key(_base64(_BREAK.sub("", m[1])))]
+    at = 0
+    while m := _KEY_START.search(text, at):
+        inside = next((b for a, b in keys if a <= m.start() < b), None)
+        end = inside or _key_end(text, m.start())
+        if end and not inside:
+            keys.append((m.start(), end))
+        at = end or m.start() + 2
     for m in _ENCODED.finditer(text):
         if any(a <= m.start() < b for a, b in keys):
             continue

@@ -51,6 +51,26 @@ def test_structures():
     assert ("private_key", block) in kinds(f"a {block} b")
 
 
+def test_keys_over_line_breaks():
+    """Real and escaped breaks, with and without BEGIN and END lines, in the same made-up key."""
+    body = base64.b64encode(KEY).decode()
+    lines = [body[i : i + 64] for i in range(0, len(body), 64)]
+    keys = lambda text: [found for kind, found in kinds(text) if kind == "private_key"]
+    for gap in ("\n", "\r\n", "\\n", "\\r\\n", "\\\\n", '\\n" +\n    "'):
+        folded = gap.join(lines)
+        block = f"-----BEGIN PRIVATE KEY-----{gap}{folded}{gap}-----END PRIVATE KEY-----"
+        assert keys(json.dumps({"id": "x"}) + f' "private_key": "{block}{gap}"') == [block]
+        assert keys(f"the key{gap}{folded}{gap}thanks{gap}bye") == [folded]
+        assert not keys(f"the key{gap}{gap.join(lines[:-1])}{gap}thanks")
+    assert keys(json.dumps({"key": body}).replace("/", "\\/")) == [body.replace("/", "\\/")]
+    number = lambda n: n.to_bytes(4, "big")
+    # Made up for the test: the outline of an OpenSSH key with zeros for its numbers.
+    openssh = b"openssh-key-v1\0" + (number(4) + b"none") * 2 + number(0) + number(1) + number(51) + bytes(51) + number(136) + bytes(136)
+    body = base64.b64encode(openssh).decode()
+    for wrapped in ("\n".join(body[i : i + 70] for i in range(0, len(body), 70)), "\n".join(KEY.hex()[i : i + 60] for i in range(0, 2 * len(KEY), 60))):
+        assert keys(f"see\n{wrapped}\nthanks") == [wrapped]
+
+
 def test_documents(spark):
     texts = odd_texts() + [f"x {TOKEN} y password=abcdefghijklmn0123456789abcdef z"]
     docs = documents(spark, texts)

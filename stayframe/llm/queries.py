@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.llm import (
-    decontamination, language_id, near_duplicates, packing, quality_model, quality_rules, repeated_text, secret_scan, sharding, token_counts,
+    decontamination, language_id, near_duplicates, packing, quality_model, quality_rules, repeated_lines, repeated_text, secret_scan, sharding,
+    token_counts,
 )
 from stayframe.sources.tables import read_table
 
@@ -97,3 +98,9 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return left.select(
         "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of every document stand in another one too, and a digest of the text without them."""
+    left = repeated_lines.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))

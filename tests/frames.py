@@ -9,7 +9,9 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("hotels", "extract_files", "extract_rows", "ledger_uploads", "ledger_cells", "stored_budgets")
+TABLES = (
+    "hotels", "extract_files", "extract_rows", "ledger_uploads", "ledger_cells", "stored_budgets", "competitor_rates", "documents", "conversations",
+)
 
 
 def duckdb_views(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayframe.llm.shared import cut_lineage
+
 _SPACES = " \t\n\x0b\x0c\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _HASH = ["hash_a", "hash_b"]
@@ -40,10 +42,11 @@ def drop_repeated_lines(
     lines = texts.select(*_ROW, F.posexplode(F.split("text", "\n")).alias("position", "line"))
     keyed = lines.select(*_ROW, "position", line_key(F.col("line")).alias("key")).where(F.length("key") >= min_length)
     # Two hashes with different seeds: 128 bits keep different lines apart in any corpus.
-    hashed = keyed.select(*_ROW, "position", F.xxhash64("key").alias("hash_a"), F.xxhash64(F.lit(1), "key").alias("hash_b"))
+    hashed = cut_lineage(keyed.select(*_ROW, "position", F.xxhash64("key").alias("hash_a"), F.xxhash64(F.lit(1), "key").alias("hash_b")))
 
     documents = F.count_distinct("doc_id") + F.max(F.col("doc_id").isNull().cast("int"))
-    shared = (
+    # Written before the join, which can then broadcast it or split a line that very many documents share over several tasks.
+    shared = cut_lineage(
         hashed.groupBy(*_HASH).agg(documents.alias("documents"), F.min("doc_id").alias("keeper"))
         .where(F.col("documents") >= min_documents).select(*_HASH, "keeper")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.llm import (
-    decontamination, language_id, near_duplicates, packing, quality_model, quality_rules, repeated_lines, repeated_text, secret_scan, sharding,
+    collocations, decontamination, language_id, near_duplicates, packing, quality_model, quality_rules, repeated_lines, repeated_text, secret_scan, sharding,
     token_counts,
 )
 from stayframe.sources.tables import read_table
@@ -104,3 +104,10 @@ def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFram
     """How many lines of every document stand in another one too, and a digest of the text without them."""
     left = repeated_lines.drop_repeated_lines(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fixed_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most fixed phrases of each language among those found 100 times or more."""
+    phrases = collocations.collocations(read_table(spark, data_dir, "documents"), min_count=100)
+    best = collocations.top_phrases(phrases, 2000)
+    return best.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -6,10 +6,13 @@ from frames import diff, spark_rows, sql_rows
 
 from stayframe.llm import queries, queries_sql
 
-CASES = [(queries.texts_without_repeated_lines, queries_sql.LINES_WITHOUT_REPEATS)]
+CASES = [
+    (queries.texts_without_repeated_lines, queries_sql.LINES_WITHOUT_REPEATS),
+    (queries.fixed_phrases, queries_sql.FIXED_PHRASES),
+]
 
 
-@pytest.mark.parametrize("table_set", ["odd", "sf0.001"])
+@pytest.mark.parametrize("table_set", ["odd", "sf0.001", "sf0.01"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_query_matches_sql(spark, data_root, table_set, query, sql):
     data_dir = f"{data_root}/{table_set}"

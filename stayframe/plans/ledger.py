@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stayframe.operators import insights
 from stayframe.operators import ledger_analysis as la
 from stayframe.sources import ledger as src
+from stayframe.sources.exports import csv_bytes, write_each
 from stayframe.sources.tables import read_table
 
 
@@ -112,8 +114,12 @@ def ledger_portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return la.portfolio_summary(ledger_current_months(spark, data_dir))
 
 
-def export_plans(plan: DataFrame, out_dir: str, run_date: dt.date) -> str:
-    """Write one CSV with header per upload under ``plan_yyyyMMdd``; returns that folder."""
-    path = f"{out_dir.rstrip('/')}/plan_{run_date:%Y%m%d}"
-    plan.write.mode("overwrite").partitionBy("upload_id").option("header", True).csv(path)
-    return path
+def export_plans(plan: DataFrame, out_dir: str, run_date: dt.date) -> int:
+    """Write each upload's plan as ``upload_<id>/plan_yyyyMMdd.csv``, months in order; returns the number of files."""
+
+    def to_file(months: pa.Table) -> tuple[str, bytes]:
+        ordered = months.sort_by("date").to_pydict()
+        content = csv_bytes([ordered, *zip(*ordered.values())])
+        return f"upload_{ordered['upload_id'][0]}/plan_{run_date:%Y%m%d}.csv", content
+
+    return write_each(plan, ["upload_id"], out_dir, to_file)

@@ -59,17 +59,21 @@ def test_latest_budget_drops_earlier_saves_and_reports_conflicts(spark):
     assert [(r.month, r.n_lines) for r in latest.conflicts.collect()] == [(3, 2)]
 
 
-def test_plan_csv_and_insight_json(spark, data_root, scratch_dir):
+def test_one_plan_file_for_each_upload(spark, data_root, scratch_dir):
+    plan = lq.ledger_plan_export(spark, f"{data_root}/sf0.001").cache()
+    uploads = plan.select("upload_id").distinct().count()
+    for _ in range(2):  # a second run replaces the files of the first
+        assert lq.export_plans(plan, scratch_dir, dt.date(2025, 3, 13)) == uploads
+    files = [p for p in Path(scratch_dir).rglob("*") if p.is_file()]
+    assert len(files) == uploads and {p.name for p in files} == {"plan_20250313.csv"}
+    back = spark.read.option("header", True).schema(plan.schema).csv(f"{scratch_dir}/*/plan_20250313.csv")
+    assert diff(spark_rows(back), spark_rows(plan)) is None
+    header, *months = files[0].read_text(encoding="utf-8-sig").splitlines()
+    assert header == ",".join(plan.columns) and len(months) == 12 and months == sorted(months)
+
+
+def test_insight_json(spark, data_root, scratch_dir):
     data_dir = f"{data_root}/sf0.001"
-    plan = lq.ledger_plan_export(spark, data_dir)
-    folder = lq.export_plans(plan, scratch_dir, dt.date(2025, 3, 13))
-    assert folder.endswith("plan_20250313")
-    back = spark.read.option("header", True).schema(
-        "hotel_id bigint, date date, revenue double, cost double, ebitda double, profit_margin double"
-    ).csv(folder)
-    assert back.count() == plan.count()
-    assert len([p for p in Path(folder).iterdir() if p.name.startswith("upload_id=")]) == plan.select("upload_id").distinct().count()
-
     report = lq.ledger_insight_report(spark, data_dir)
     insights.write_insights(report, f"{scratch_dir}/insights")
     docs = [json.loads(line) for f in Path(f"{scratch_dir}/insights").rglob("*.json") for line in f.read_text().splitlines()]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stayframe.functions.dates import with_calendar
 from stayframe.sources.extracts import STAY_COLUMNS
-from stayframe.sources.tables import clustered_for_write, read_if_exists, require_checkpoint_dir
+from stayframe.sources.versioned import VersionedTable
 
 DELIVERY_ORDER = ("snapshot_date", "received_at", "file_id")
 
@@ -50,34 +50,33 @@ def stays_as_of(stays: DataFrame, as_of: dt.date | str) -> DataFrame:
     )
 
 
+def snapshot_table(path: str) -> VersionedTable:
+    """The stored stays of every hotel and snapshot date."""
+    schema = (
+        "file_id BIGINT, source_file STRING, extract_year INT, day DATE, type STRING, sous_type STRING, n_rooms BIGINT, "
+        "n_customers BIGINT, ca_room DECIMAL(18,2), pm DOUBLE, received_at TIMESTAMP"
+    )
+    return VersionedTable(path, schema, "hotel_id BIGINT, snapshot_date DATE")
+
+
 def write_snapshots(stays: DataFrame, path: str) -> None:
     """Keep one dated version per hotel and snapshot date.
 
-    The table is partitioned by hotel and snapshot date. Among deliveries of the
-    same hotel and snapshot date, only the latest received (then largest id)
-    is kept, and writing replaces just the (hotel, snapshot) partitions it
-    covers: a second delivery of a snapshot replaces the first, and every other
-    version stays as it was. A delivery older than the stored one changes nothing.
+    Among deliveries of the same hotel and snapshot date, only the latest received (then
+    largest id) is kept, and writing replaces just the (hotel, snapshot) pairs it covers:
+    a second delivery of a snapshot replaces the first, and every other version stays as it
+    was. A delivery older than the stored one changes nothing. Read the result with
+    ``snapshot_table(path).read(spark)``.
     """
-    version = ["hotel_id", "snapshot_date"]
-    newest = lambda table: table.groupBy(*version).agg(F.max(F.struct("received_at", "file_id")).alias("delivery"))
-    require_checkpoint_dir(stays.sparkSession)
-    schema = ", ".join(f"{c} {stays.schema[c].dataType.simpleString()}" for c in [*version, "received_at", "file_id"])
-    stored = newest(read_if_exists(stays.sparkSession, path, schema)).withColumnRenamed("delivery", "stored")
-    versions = (
+    table, version = snapshot_table(path), ["hotel_id", "snapshot_date"]
+    newest = lambda rows: rows.groupBy(*version).agg(F.max(F.struct("received_at", "file_id")).alias("delivery"))
+    stored = newest(table.read(stays.sparkSession)).withColumnRenamed("delivery", "stored")
+    kept = (
         newest(stays).join(stored, version, "left")
         .where(F.col("stored").isNull() | (F.col("delivery") >= F.col("stored")))
         .select(*version, F.col("delivery.file_id").alias("file_id"))
-        .checkpoint()  # the table that it was compared with is about to be written
-    )
-    kept = stays.join(versions, ["hotel_id", "snapshot_date", "file_id"], "left_semi")
-    (
-        clustered_for_write(kept, ["hotel_id", "snapshot_date"])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("hotel_id", "snapshot_date")
-        .parquet(path)
     )
+    table.replace(stays.join(kept, [*version, "file_id"], "left_semi"), kept.select(*version))
 
 
 def current_from_snapshots(snapshots: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stayframe.functions.dates import month_name_of
 from stayframe.functions.numbers import ratio, round_half_even
-from stayframe.sources.tables import clustered_for_write, read_if_exists, require_checkpoint_dir
+from stayframe.sources.versioned import VersionedTable
 
 UPLOAD = "upload_id"
 MEASURES = ["revenue", "cost", "ebitda", "profit_margin"]
@@ -277,21 +277,20 @@ def current_months(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
     )
 
 
+def months_table(path: str) -> VersionedTable:
+    """The stored current monthly ledger."""
+    return VersionedTable(path, "month_start DATE, upload_id BIGINT, revenue DOUBLE, cost DOUBLE, ebitda DOUBLE")
+
+
 def write_current_months(months: DataFrame, path: str) -> None:
     """Upsert the current monthly ledger: the given months replace those stored, all other months stay.
 
-    The table is partitioned by hotel; only hotels among ``months`` are rewritten.
+    Only hotels among ``months`` are rewritten, and all of them are switched to their new
+    months in one step. Read the result with ``months_table(path).read(spark)``.
     """
-    key = ["hotel_id", "month_start"]
-    require_checkpoint_dir(months.sparkSession)
-    stored = read_if_exists(months.sparkSession, path, ", ".join(f"{c} {t}" for c, t in months.dtypes))
-    others = stored.join(months.select("hotel_id").distinct(), "hotel_id", "left_semi").join(months, key, "left_anti")
-    # The merged rows are kept in the checkpoint folder while the files they come from are replaced.
-    merged = months.unionByName(others.select(*months.columns)).checkpoint()
-    (
-        clustered_for_write(merged, ["hotel_id"])
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hotel_id").parquet(path)
-    )
+    stored, hotels = months_table(path), months.select("hotel_id").distinct()
+    others = stored.read(months.sparkSession).join(hotels, "hotel_id", "left_semi").join(months, ["hotel_id", "month_start"], "left_anti")
+    stored.replace(months.unionByName(others), hotels)
 
 
 def portfolio_summary(months: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayframe.operators import current as cur
 from stayframe.operators import forecast_model
 from stayframe.operators import reports, stay_metrics
-from stayframe.sources import deliveries, extracts
+from stayframe.sources import budget_input, deliveries, extracts
 from stayframe.sources.tables import read_table
 
 
@@ -52,6 +52,13 @@ def stay_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.stay_conform(read_table(spark, data_dir, "extract_rows"))
 
 
+def budget_input_load(spark: SparkSession, data_dir: str, separate_name: str = "2025_02_12_PU.xlsx") -> DataFrame:
+    """Lines of all accepted deliveries, those of one named extract marked as a part of their own."""
+    return budget_input.load_budget_input(
+        read_table(spark, data_dir, "extract_files"), read_table(spark, data_dir, "extract_rows"), separate_name
+    ).lines
+
+
 def stay_parse_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.day_lookup(read_table(spark, data_dir, "extract_rows"))
 

@@ -103,6 +103,13 @@ SELECT file_id, hotel_id, source_file, day, type, sous_type, n_rooms, n_customer
 FROM conformed_lines
 """
 
+BUDGET_INPUT_LOAD = f"""
+WITH {DELIVERIES_CTE}, {LINES_CTE}
+SELECT l.file_id, l.hotel_id, source_file, day, type, sous_type, n_rooms, n_customers, ca_room, pm, {CALENDAR},
+  CASE WHEN file_name = '2025_02_12_PU.xlsx' THEN 'separate' ELSE 'main' END AS part
+FROM conformed_lines l JOIN accepted_files USING (file_id)
+"""
+
 STAY_EXTRACT_INGEST = f"WITH {INGESTED_CTE} SELECT {STAY_COLS} FROM ingested"
 
 STAY_CURRENT = CURRENT_CTE + "SELECT * FROM cur"

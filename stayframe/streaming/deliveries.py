@@ -16,10 +16,10 @@ the write and the checkpoint commit) gives the same tables:
 
 * the stays table is appended per batch into its own ``ingest_batch``
   partition, overwritten dynamically, so a retried batch replaces itself;
-* the current view and the monthly summary are upserted: the table is
-  partitioned by hotel, and only the hotels a batch touches are recomputed
-  from their previous content plus the batch, ignoring any lines the same
-  deliveries left there before, then replaced by dynamic partition overwrite.
+* the current view and the monthly summary are versioned tables: only the
+  hotels a batch touches are read, recomputed from their previous content plus
+  the batch, ignoring any lines the same deliveries left there before, and
+  switched to the new rows in one step, so a stop at any point loses nothing.
   A hotel's current view holds one delivery's lines per stay day, so its size
   is bounded by the calendar, not by how many extracts the hotel sends.
 """
@@ -37,7 +37,8 @@ from stayframe.functions.dates import with_calendar
 from stayframe.operators.current import newest_lines
 from stayframe.operators.reports import monthly_summary
 from stayframe.sources.extracts import STAY_COLUMNS, ingest_extracts
-from stayframe.sources.tables import clustered_for_write, read_if_exists, read_partitions, require_checkpoint_dir
+from stayframe.sources.tables import clustered_for_write, read_partitions
+from stayframe.sources.versioned import VersionedTable
 
 MANIFEST_SCHEMA = (
     "file_id BIGINT, hotel_id BIGINT, file_name STRING, received_at TIMESTAMP, byte_size BIGINT, "
@@ -48,7 +49,11 @@ LINES_SCHEMA = (
     "nbre_ch BIGINT, nbre_clients BIGINT, ca_chambre DECIMAL(18,2), room_pm DOUBLE, pm_total_chambre DOUBLE, "
     "ca_total DECIMAL(18,2), nb_ch_facturees BIGINT, pct_ca DOUBLE"
 )
-CURRENT_KEY = ["hotel_id"]
+CURRENT_SCHEMA = (
+    "file_id BIGINT, source_file STRING, snapshot_date DATE, day DATE, type STRING, sous_type STRING, "
+    "n_rooms BIGINT, n_customers BIGINT, ca_room DECIMAL(18,2), pm DOUBLE, received_at TIMESTAMP, extract_year INT"
+)
+SUMMARY_SCHEMA = "year INT, month INT, n_rooms BIGINT, ca_room DECIMAL(28,2)"
 
 
 @dataclass
@@ -70,6 +75,14 @@ class DeliveryStreamPaths:
     def lines(self) -> str:
         return f"{self.landing.rstrip('/')}/lines"
 
+    @property
+    def current_table(self) -> VersionedTable:
+        return VersionedTable(self.current, CURRENT_SCHEMA)
+
+    @property
+    def summary_table(self) -> VersionedTable:
+        return VersionedTable(self.summary, SUMMARY_SCHEMA)
+
 
 def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     """Replace the partitions ``df`` covers, leaving every other partition as it is."""
@@ -82,14 +95,6 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> Non
     )
 
 
-def _stays_schema() -> str:
-    return (
-    "file_id BIGINT, source_file STRING, snapshot_date DATE, day DATE, type STRING, sous_type STRING, "
-        "n_rooms BIGINT, n_customers BIGINT, ca_room DECIMAL(18,2), pm DOUBLE, received_at TIMESTAMP, "
-        "extract_year INT, hotel_id BIGINT"
-    )
-
-
 class DeliveryBatchWriter:
     """foreachBatch handler: ingest a batch of deliveries and update the tables."""
 
@@ -116,22 +121,16 @@ class DeliveryBatchWriter:
         _overwrite_partitions(result.bad_lines.withColumn("ingest_batch", tag), f"{q}/bad_lines", "ingest_batch")
 
     def _update_current(self, spark: SparkSession, new_stays: DataFrame, batch: DataFrame) -> None:
-        touched = new_stays.select(*CURRENT_KEY).distinct()
-        old = (
-            read_if_exists(spark, self.paths.current, _stays_schema())
-            .join(touched, CURRENT_KEY, "left_semi")
-            .join(batch.select("file_id"), "file_id", "left_anti")
-        )
+        touched = new_stays.select("hotel_id").distinct()
+        hotels = [r.hotel_id for r in touched.collect()]  # no more than the batch has deliveries
+        if not hotels:
+            return
+        old = self.paths.current_table.read_few(spark, hotels).join(batch.select("file_id"), "file_id", "left_anti")
         cols = [*STAY_COLUMNS, "received_at"]
-        merged = newest_lines(old.select(*cols).unionByName(new_stays.select(*cols)))
-        # Cut the lineage to the files about to be replaced; the checkpoint lives
-        # in the session's shared checkpoint folder, so a lost executor cannot
-        # take the merged rows with it.
-        merged = merged.checkpoint(eager=True)
-        _overwrite_partitions(merged, self.paths.current, *CURRENT_KEY)
+        self.paths.current_table.replace(newest_lines(old.select(*cols).unionByName(new_stays.select(*cols))), touched)
         if self.paths.summary:
-            current = spark.read.parquet(self.paths.current).join(touched, CURRENT_KEY, "left_semi")
-            _overwrite_partitions(monthly_summary(with_calendar(current)), self.paths.summary, *CURRENT_KEY)
+            current = self.paths.current_table.read_few(spark, hotels)
+            self.paths.summary_table.replace(monthly_summary(with_calendar(current)), touched)
 
 
 def start_delivery_stream(
@@ -141,8 +140,6 @@ def start_delivery_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the delivery stream; with ``available_now`` it drains the backlog and stops."""
-    if paths.current:
-        require_checkpoint_dir(spark)
     manifests = (
         spark.readStream.schema(MANIFEST_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -162,9 +159,8 @@ def read_stays(spark: SparkSession, paths: DeliveryStreamPaths) -> DataFrame:
 
 def read_current(spark: SparkSession, paths: DeliveryStreamPaths) -> DataFrame:
     """The streamed current view with calendar fields."""
-    cur = spark.read.parquet(paths.current)
-    return with_calendar(cur).select(*STAY_COLUMNS, "year", "month", "month_name", "year_month", "day_of_week")
+    return with_calendar(paths.current_table.read(spark)).select(*STAY_COLUMNS, "year", "month", "month_name", "year_month", "day_of_week")
 
 
 def read_summary(spark: SparkSession, paths: DeliveryStreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.summary).select("hotel_id", "year", "month", "n_rooms", "ca_room")
+    return paths.summary_table.read(spark).select("hotel_id", "year", "month", "n_rooms", "ca_room")

@@ -15,6 +15,7 @@ CASES = [
     (sq.stay_parse_day, ssql.STAY_PARSE_DAY),
     (sq.stay_conform, ssql.STAY_CONFORM),
     (sq.stay_extract_ingest, ssql.STAY_EXTRACT_INGEST),
+    (sq.budget_input_load, ssql.BUDGET_INPUT_LOAD),
     (sq.stay_current, ssql.STAY_CURRENT),
     (sq.stays_as_of, ssql.STAYS_AS_OF),
     (sq.stay_totals, ssql.STAY_TOTALS),

@@ -86,12 +86,12 @@ def test_current_months_upsert(spark, data_root, scratch_dir):
     path = f"{scratch_dir}/current_months"
     la.write_current_months(months, path)
     la.write_current_months(months, path)
-    back = spark.read.parquet(path).select(*months.columns)
+    back = la.months_table(path).read(spark).select(*months.columns)
     assert diff(spark_rows(back), spark_rows(months)) is None
     # A new figure for one month leaves the hotel's other months in place.
     one = months.orderBy("hotel_id", "month_start").limit(1).withColumn("revenue", F.lit(1.5))
     la.write_current_months(one, path)
-    back = spark.read.parquet(path)
+    back = la.months_table(path).read(spark)
     assert back.count() == months.count() and back.where("revenue = 1.5").count() == 1
 
 
@@ -125,7 +125,7 @@ def test_as_of_ignores_later_snapshots(spark):
 
 
 def test_second_delivery_of_a_snapshot_replaces_the_first(spark, scratch_dir):
-    from stayframe.operators.current import current_from_snapshots, write_snapshots
+    from stayframe.operators.current import current_from_snapshots, snapshot_table, write_snapshots
 
     files = spark.createDataFrame(
         [
@@ -144,9 +144,9 @@ def test_second_delivery_of_a_snapshot_replaces_the_first(spark, scratch_dir):
     path = f"{scratch_dir}/snapshots"
     write_snapshots(stays.where("file_id in (1, 3)"), path)
     write_snapshots(stays.where("file_id = 2"), path)
-    back = spark.read.parquet(path)
+    back = snapshot_table(path).read(spark)
     assert sorted(r.file_id for r in back.collect()) == [2, 3]
     assert [r.file_id for r in current_from_snapshots(back).collect()] == [2]
     # The first delivery comes once more: the newer one stays.
     write_snapshots(stays.where("file_id = 1"), path)
-    assert sorted(r.file_id for r in spark.read.parquet(path).collect()) == [2, 3]
+    assert sorted(r.file_id for r in snapshot_table(path).read(spark).collect()) == [2, 3]

@@ -4,12 +4,14 @@ import datetime as dt
 import unicodedata
 from decimal import Decimal
 
+import pytest
 from frames import diff, spark_rows
 from pyspark.sql import functions as F
 
 from stayframe.operators.current import current_stays
 from stayframe.operators.reports import monthly_summary
 from stayframe.sources.extracts import STAY_COLUMNS, ingest_extracts
+from stayframe.sources.versioned import VersionedTable
 from stayframe.streaming import deliveries as ds
 
 FILES_DDL = (
@@ -128,3 +130,36 @@ def test_replayed_batch_is_idempotent(spark, scratch_dir):
     again = (spark_rows(ds.read_stays(spark, paths)), spark_rows(ds.read_current(spark, paths)))
     assert diff(again[0], first[0]) is None
     assert diff(again[1], first[1]) is None
+
+
+@pytest.mark.parametrize("steps", range(4))
+def test_stop_at_any_step_loses_nothing(spark, scratch_dir, monkeypatch, steps):
+    """The second batch stops before or after one of the two tables is switched, then runs again."""
+    paths = _paths(scratch_dir)
+    writer = ds.DeliveryBatchWriter(paths)
+    _land(spark, paths, WAVE_1_FILES, WAVE_1_LINES)
+    writer(spark.createDataFrame(WAVE_1_FILES, FILES_DDL), 0)
+    before = spark_rows(ds.read_current(spark, paths))
+    _land(spark, paths, WAVE_2_FILES, WAVE_2_LINES)
+    second = spark.createDataFrame(WAVE_2_FILES, FILES_DDL)
+
+    switch, done = VersionedTable._switch, []
+
+    def stopping(table, listed, number):
+        if len(done) * 2 == steps:
+            raise InterruptedError
+        switch(table, listed, number)
+        done.append(number)
+        if len(done) * 2 - 1 == steps:
+            raise InterruptedError
+
+    monkeypatch.setattr(VersionedTable, "_switch", stopping)
+    with pytest.raises(InterruptedError):
+        writer(second, 1)
+    if steps == 0:
+        assert diff(spark_rows(ds.read_current(spark, paths)), before) is None
+    monkeypatch.setattr(VersionedTable, "_switch", switch)
+    writer(second, 1)
+    _, cur, summary = _batch_results(spark)
+    assert diff(spark_rows(ds.read_current(spark, paths)), spark_rows(cur)) is None
+    assert diff(spark_rows(ds.read_summary(spark, paths)), spark_rows(summary)) is None

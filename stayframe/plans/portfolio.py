@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayframe.operators import budget, market, portfolio, reports, snapshots
+from stayframe.operators import budget, market, portfolio, reforecast, reports, revenue_checks, snapshots
+from stayframe.operators.current import newest_lines
+from stayframe.plans.ledger import ledger_current_months
 from stayframe.plans.stays import current, hotels, ingested
+from stayframe.sources.extracts import ingest_extracts
 from stayframe.sources.tables import read_table
 
 
@@ -74,6 +77,25 @@ def forecast_scenario_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return budget.forecast_scenario(_monthly(spark, data_dir), 3, 0.05, 0.05)
 
 
+def budget_reforecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months left of 2025: nights sold, bookings and expected pick-up, beside the stored budget."""
+    return reforecast.budget_reforecast(ingested(spark, data_dir), budget_store_latest(spark, data_dir), 2025)
+
+
+def budget_reforecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reforecast's error on each hotel's last three final months, beside that of bookings alone."""
+    return reforecast.reforecast_errors(ingested(spark, data_dir), 3)
+
+
+def revenue_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return revenue_checks.revenue_change_bridge(current(spark, data_dir), 2024, 2025)
+
+
+def ledger_stay_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = ingest_extracts(read_table(spark, data_dir, "extract_files"), read_table(spark, data_dir, "extract_rows"), ("ca_total",)).stays
+    return revenue_checks.ledger_stay_reconciliation(ledger_current_months(spark, data_dir), newest_lines(lines))
+
+
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.snapshot_changes(ingested(spark, data_dir))
 

@@ -31,11 +31,11 @@ def day_lookup(rows: DataFrame) -> DataFrame:
     return texts.select("day_text", parse_day_text(F.col("day_text")).alias("day"))
 
 
-def conform_lines(rows: DataFrame) -> DataFrame:
+def conform_lines(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Rename and type every extract line; the day text is parsed, null when it does not parse.
 
     Output: file_id, hotel_id, source_file, day_text, day, type, sous_type,
-    n_rooms, n_customers, ca_room, pm.
+    n_rooms, n_customers, ca_room, pm, and the ``extra`` columns as they are.
 
     One pass over the lines, without a join or shuffle. Parsed values come out of a
     one-element list: filters on them, such as a range of days, then stay above this
@@ -58,10 +58,11 @@ def conform_lines(rows: DataFrame) -> DataFrame:
         F.col("nbre_clients").cast("bigint").alias("n_customers"),
         F.col("ca_chambre").cast("decimal(18,2)").alias("ca_room"),
         F.coalesce(F.col("room_pm"), F.col("pm_total_chambre")).cast("double").alias("pm"),
+        *extra,
     )
     return base.select("*", F.inline(F.array(parsed))).select(
         "file_id", "hotel_id", "source_file", "day_text", "day", "type", "sous_type",
-        "n_rooms", "n_customers", "ca_room", "pm",
+        "n_rooms", "n_customers", "ca_room", "pm", *extra,
     )
 
 
@@ -79,16 +80,17 @@ class IngestResult:
     bad_lines: DataFrame
 
 
-def ingest_extracts(files: DataFrame, rows: DataFrame) -> IngestResult:
+def ingest_extracts(files: DataFrame, rows: DataFrame, extra: tuple[str, ...] = ()) -> IngestResult:
     """Load accepted deliveries into stays; quarantine rejected files and unparseable lines.
 
     ``stays`` carries the stays columns plus ``received_at``, which ranks
-    deliveries of the same snapshot when building the current view.
+    deliveries of the same snapshot when building the current view, and the
+    ``extra`` columns of the lines.
     """
     classified = classify_deliveries(files)
     accepted = classified.where("accepted").select("file_id", "extract_year", "snapshot_date", "received_at")
-    lines = conform_lines(rows).join(accepted, "file_id")
-    stays = lines.where(F.col("day").isNotNull()).select(*STAY_COLUMNS, "received_at")
+    lines = conform_lines(rows, extra).join(accepted, "file_id")
+    stays = lines.where(F.col("day").isNotNull()).select(*STAY_COLUMNS, "received_at", *extra)
     bad_lines = lines.where(F.col("day").isNull()).select(
         "file_id", "hotel_id", "source_file", "day_text", F.lit("bad_day").alias("reason")
     )

@@ -7,6 +7,7 @@ from stayframe.plans import ledger as lq
 from stayframe.plans import ledger_sql as lsql
 from stayframe.plans import portfolio as pq
 from stayframe.plans import portfolio_sql as psql
+from stayframe.plans import revenue_checks_sql as csql
 from stayframe.plans import stays as sq
 from stayframe.plans import stays_sql as ssql
 
@@ -46,6 +47,8 @@ CASES = [
     (pq.budget_display, psql.BUDGET_DISPLAY),
     (pq.budget_vs_actual, psql.BUDGET_VS_ACTUAL),
     (pq.forecast_scenario_report, psql.FORECAST_SCENARIO_REPORT),
+    (pq.revenue_change_bridge, csql.REVENUE_CHANGE_BRIDGE),
+    (pq.ledger_stay_reconciliation, csql.LEDGER_STAY_RECONCILIATION),
     (pq.snapshot_changes, psql.SNAPSHOT_CHANGES),
     (pq.pickup_pace, psql.PICKUP_PACE),
     (pq.booking_pace_to_actual, psql.BOOKING_PACE_TO_ACTUAL),

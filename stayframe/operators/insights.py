@@ -16,10 +16,11 @@ order, with three standing recommendations at the end:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayframe.functions.numbers import round_half_even
+from stayframe.functions.dates import month_name_of
+from stayframe.functions.numbers import ratio, round_half_even
 from stayframe.operators import ledger_analysis as la
 
 UPLOAD = "upload_id"
@@ -30,30 +31,42 @@ PEAK_MONTHS = [6, 7, 8]
 LOW_MONTHS = [1, 2, 11, 12]
 
 
-def insight_report(ledger: DataFrame, mapping: DataFrame) -> DataFrame:
-    """One row per upload with rows: summary, insights and recommendations (arrays of codes)."""
-    base = ledger.groupBy(UPLOAD).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.avg("profit_margin").alias("mean_margin")
+def _facts(ledger: DataFrame) -> DataFrame:
+    """All that findings rest on, one row per upload.
+
+    Means by month and totals by category are windows within the upload, so the ledger is
+    typed and shuffled once for all of them. The rules are those of the ledger analyses.
+    """
+    within = lambda *columns: Window.partitionBy(UPLOAD, *columns)
+    changes = la.revenue_steps(ledger).withColumn("month", F.month("date"))
+    totals = {"mean": F.avg("revenue").over(within("month"))}
+    for measure in ("cost", "revenue"):
+        category = f"{measure}_category"
+        totals[f"{measure}_total"] = F.coalesce(F.sum(measure).over(within(category)), F.lit(0.0))
+        totals[f"{measure}_all"] = F.sum(F.when(F.col(category).isNotNull(), F.col(measure))).over(within())
+    rows = changes.withColumns(totals)
+
+    def top(measure: str) -> Column:
+        category, total = F.col(f"{measure}_category"), F.col(f"{measure}_total")
+        share = ratio(total, F.col(f"{measure}_all")) * 100.0
+        return F.min_by(F.struct(category.alias("category"), share.alias("share_pct")), F.when(category.isNotNull(), F.struct(-total, category)))
+
+    dated = F.col("month").isNotNull() & F.col("mean").isNotNull()
+    return rows.groupBy(UPLOAD).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg("profit_margin").alias("mean_margin"), (F.avg("_change") * 100.0).alias("trend_pct"),
+        F.min_by("month", F.when(dated, F.struct(-F.col("mean"), "month"))).alias("peak_month"),
+        F.min_by("month", F.when(dated, F.struct("mean", "month"))).alias("low_month"),
+        top("cost").alias("cost"), top("revenue").alias("revenue"),
     )
+
+
+def _findings(ledger: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The facts of every upload with its findings and recommendations."""
     roles = mapping.groupBy(UPLOAD).agg(
         F.max((F.col("role") == "cost_category").cast("int")).alias("has_cost_cat"),
         F.max((F.col("role") == "revenue_category").cast("int")).alias("has_rev_cat"),
     )
-    trend = la.ledger_trend(ledger)
-    peaks = la.peak_low_month(ledger).select(UPLOAD, "peak_month", "low_month")
-    top_cost = la.top_cost_category(ledger).select(
-        UPLOAD, F.col("category").alias("cost_cat"), F.col("share_pct").alias("cost_share")
-    )
-    top_rev = la.top_revenue_category(ledger).select(
-        UPLOAD, F.col("category").alias("rev_cat"), F.col("share_pct").alias("rev_share")
-    )
-    j = (
-        base.join(roles, UPLOAD, "left")
-        .join(trend, UPLOAD, "left")
-        .join(peaks, UPLOAD, "left")
-        .join(top_cost, UPLOAD, "left")
-        .join(top_rev, UPLOAD, "left")
-    )
+    j = _facts(ledger).join(roles, UPLOAD, "left")
     two = F.col("n_rows") >= 2
     twelve = F.col("n_rows") >= 12
     has_cost = F.coalesce(F.col("has_cost_cat"), F.lit(0)) == 1
@@ -80,32 +93,30 @@ def insight_report(ledger: DataFrame, mapping: DataFrame) -> DataFrame:
             F.array(
                 F.when(twelve & F.col("peak_month").isin(*PEAK_MONTHS), F.lit("dynamic_pricing")),
                 F.when(twelve & F.col("low_month").isin(*LOW_MONTHS), F.lit("winter_packages")),
-                F.when(has_cost & (F.col("cost_cat") == "Energy") & above("cost_share", 15.0), F.lit("energy_efficiency"))
-                .when(has_cost & (F.col("cost_cat") == "Staff") & above("cost_share", 40.0), F.lit("staffing_review")),
-                F.when(has_rev & (F.col("rev_cat") == "Rooms") & above("rev_share", 70.0), F.lit("diversify_revenue"))
-                .when(has_rev & (F.col("rev_cat") == "Food & Beverage") & above("rev_share", 30.0), F.lit("expand_fnb")),
+                F.when(has_cost & (F.col("cost.category") == "Energy") & above("cost.share_pct", 15.0), F.lit("energy_efficiency"))
+                .when(has_cost & (F.col("cost.category") == "Staff") & above("cost.share_pct", 40.0), F.lit("staffing_review")),
+                F.when(has_rev & (F.col("revenue.category") == "Rooms") & above("revenue.share_pct", 70.0), F.lit("diversify_revenue"))
+                .when(has_rev & (F.col("revenue.category") == "Food & Beverage") & above("revenue.share_pct", 30.0), F.lit("expand_fnb")),
             )
         ),
         F.array(*[F.lit(r) for r in STANDING_RECOMMENDATIONS]),
     )
-    return j.select(UPLOAD, F.lit(SUMMARY).alias("summary"), insights.alias("insights"), recommendations.alias("recommendations"))
+    return j.withColumns({"insights": insights, "recommendations": recommendations})
+
 
+def insight_report(ledger: DataFrame, mapping: DataFrame) -> DataFrame:
+    """One row per upload with rows: summary, insights and recommendations (arrays of codes)."""
+    return _findings(ledger, mapping).select(UPLOAD, F.lit(SUMMARY).alias("summary"), "insights", "recommendations")
 
-def insight_figures(ledger: DataFrame, report: DataFrame) -> DataFrame:
-    """The figure behind each finding of a report: one row per upload and finding, in the report's order.
+
+def insight_figures(ledger: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The figure behind each finding of the report: one row per upload and finding, in the report's order.
 
     ``subject`` names what a finding is about, a category or the peak and low month;
     ``value`` is its percentage, rounded to one decimal. Whatever can't be computed is null.
     """
-    findings = report.select(UPLOAD, F.posexplode("insights").alias("pos", "code"))
-    margin = ledger.groupBy(UPLOAD).agg((F.avg("profit_margin") * 100.0).alias("margin"))
-    months = la.peak_low_month(ledger).select(UPLOAD, F.concat("peak_name", F.lit("/"), "low_name").alias("months"))
-    top = lambda table, name: table.select(UPLOAD, F.struct("category", "share_pct").alias(name))
-    joined = (
-        findings.join(la.ledger_trend(ledger), UPLOAD, "left").join(margin, UPLOAD, "left").join(months, UPLOAD, "left")
-        .join(top(la.top_cost_category(ledger), "cost"), UPLOAD, "left")
-        .join(top(la.top_revenue_category(ledger), "revenue"), UPLOAD, "left")
-    )
+    months = F.concat(month_name_of(F.col("peak_month")), F.lit("/"), month_name_of(F.col("low_month")))
+    joined = _findings(ledger, mapping).select("*", months.alias("months"), F.posexplode("insights").alias("pos", "code"))
     code = F.col("code")
     subject = (
         F.when(code == "seasonality", F.col("months"))
@@ -114,7 +125,7 @@ def insight_figures(ledger: DataFrame, report: DataFrame) -> DataFrame:
     )
     value = (
         F.when(code.startswith("trend"), F.abs("trend_pct"))
-        .when(code.startswith("margin"), F.col("margin"))
+        .when(code.startswith("margin"), F.col("mean_margin") * 100.0)
         .when(code == "top_cost", F.col("cost.share_pct"))
         .when(code == "top_revenue", F.col("revenue.share_pct"))
     )

@@ -46,20 +46,24 @@ def ledger_growth(ledger: DataFrame) -> DataFrame:
     )
 
 
-def ledger_trend(ledger: DataFrame) -> DataFrame:
-    """Mean row-to-row revenue change in sheet order, in percent.
+def revenue_steps(ledger: DataFrame) -> DataFrame:
+    """Add ``_change``, each row's relative revenue change from the row before in sheet order.
 
     A missing revenue takes the last earlier value; a step from a missing or
-    zero value is skipped.
+    zero value is null.
     """
     w = Window.partitionBy(UPLOAD).orderBy("row_no")
     filled = ledger.withColumn(
         "_r", F.last("revenue", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    steps = filled.withColumn("_prev", F.lag("_r").over(w)).withColumn(
+    return filled.withColumn("_prev", F.lag("_r").over(w)).withColumn(
         "_change", ratio(F.col("_r") - F.col("_prev"), F.col("_prev"))
     )
-    return steps.groupBy(UPLOAD).agg(
+
+
+def ledger_trend(ledger: DataFrame) -> DataFrame:
+    """Mean row-to-row revenue change in sheet order, in percent; see :func:`revenue_steps`."""
+    return revenue_steps(ledger).groupBy(UPLOAD).agg(
         F.when(F.count(F.lit(1)) >= 2, F.avg("_change") * 100.0).alias("trend_pct")
     )
 

@@ -99,7 +99,7 @@ def ledger_insight_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_insight_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subject and percentage behind each finding of the insight report."""
-    return insights.insight_figures(ledger_rows(spark, data_dir), ledger_insight_report(spark, data_dir))
+    return insights.insight_figures(ledger_rows(spark, data_dir), src.header_mapping(_uploads(spark, data_dir)))
 
 
 def ledger_upload_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

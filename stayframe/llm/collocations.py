@@ -33,7 +33,7 @@ MOST_WORDS = 5
 #: while a cell gets fewer sequences than the least count asked for; beyond that, more rare sequences reach the filters.
 SCREEN_CELLS = 1 << 23
 #: Bytes of text worked on at once, and entries that a task's filters hold before they are handed on.
-STRETCH, MOST_ENTRIES = 1 << 22, 1 << 20
+STRETCH, MOST_ENTRIES = 1 << 20, 1 << 20
 _FULL = 255
 _BLOCK = 1 << 16
 
@@ -64,8 +64,8 @@ class Words(NamedTuple):
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[str, bytes]]]:
     """The texts with their languages, in lists of about ``STRETCH`` bytes. Longer texts are cut between words."""
     parts, size = [], 0
-    for batch in batches:
-        for lang, text in zip(batch.column("lang").to_pylist(), raw_texts(batch)):
+    for rows in (batch.slice(at, 100) for batch in batches for at in range(0, batch.num_rows, 100)):
+        for lang, text in zip(rows.column("lang").to_pylist(), raw_texts(rows)):
             text, at = text + b"\n", 0
             while at < len(text):
                 room = at + STRETCH - size
@@ -238,23 +238,27 @@ def _first_pass(texts: DataFrame, cells: int) -> tuple[int, np.ndarray]:
 def _second_pass(texts: DataFrame, screen: np.ndarray, least: int, range_bits: int) -> DataFrame:
     """Each task's filters by length and range of keys; the text of each word that may be part of a phrase; and words per language."""
     shared = texts.sparkSession.sparkContext.broadcast(screen)
-    columns = {"words": pa.int32(), "part": pa.int64(), "filter": pa.binary(), "id": pa.int64(), "lang": pa.string(), "word": pa.string(), "n": pa.int64()}
+    columns = {"words": pa.int32(), "part": pa.int64(), "filter": pa.binary(), "lang": pa.string(), "n": pa.int64()}
+    columns["names"] = pa.list_(pa.struct([("id", pa.int64()), ("lang", pa.string()), ("word", pa.string())]))
     schema = pa.schema(list(columns.items()))
 
     def rows(**values: list) -> pa.RecordBatch:
         size = len(next(iter(values.values())))
         return pa.RecordBatch.from_arrays([pa.array(values.get(c, [None] * size), t) for c, t in columns.items()], schema=schema)
 
-    def filters(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        for keys, counts in held:
+    def together(held: list[list[tuple]]) -> list[list[tuple]]:
+        return [[merged(np.concatenate([k for k, _ in same]), np.concatenate([c for _, c in same]))] for same in held]
+
+    def filters(held: list[list[tuple]]) -> Iterator[pa.RecordBatch]:
+        for [(keys, counts)] in held:
             parts = keys[:, 0] >> np.uint64(64 - range_bits)
             names, first = np.unique(parts, return_index=True)
             for name, start, end in zip(names.tolist(), first, [*first[1:], len(keys)]):
                 yield rows(words=[keys.shape[1]], part=[name], filter=[pack(keys[start:end], counts[start:end], range_bits)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        empty = [(np.zeros((0, n), np.uint64), np.zeros(0, np.int64)) for n in range(1, MOST_WORDS + 1)]
-        held, named, totals = empty, np.zeros(0, np.uint64), {}
+        empty = lambda: [[(np.zeros((0, n), np.uint64), np.zeros(0, np.int64))] for n in range(1, MOST_WORDS + 1)]
+        held, named, totals = empty(), np.zeros(0, np.uint64), {}
         for words in _words(batches):
             for lang, n in zip(words.langs[1:], np.bincount(words.parts, minlength=len(words.langs))[1:].tolist()):
                 totals[lang] = totals.get(lang, 0) + n
@@ -267,17 +271,20 @@ def _second_pass(texts: DataFrame, screen: np.ndarray, least: int, range_bits: i
             fresh = ~np.isin(ids, named)
             if fresh.any():
                 at = used[at[fresh]]
-                yield rows(id=ids[fresh].view(np.int64), lang=[words.langs[i] for i in words.parts[at]], word=[words.text(i) for i in at])
-            named = np.union1d(named, ids)
-            new = [merged(keys, np.ones(len(keys), np.int64)) for keys in found]
-            held = [merged(np.concatenate((a, c)), np.concatenate((b, d))) for (a, b), (c, d) in zip(held, new)]
-            if sum(len(keys) for keys, _ in held) > MOST_ENTRIES:
-                yield from filters(held)
-                held, named = empty, named[:0]
-        yield from filters(held)
+                texts = zip(ids[fresh].view(np.int64).tolist(), words.parts[at].tolist(), map(words.text, at))
+                yield rows(names=[[{"id": i, "lang": words.langs[part], "word": text} for i, part, text in texts]])
+                named = np.union1d(named, ids)
+            for same, keys in zip(held, found):
+                same.append(merged(keys, np.ones(len(keys), np.int64)))
+            if sum(len(keys) for same in held for keys, _ in same) > MOST_ENTRIES:
+                held = together(held)
+                if sum(len(keys) for [(keys, _)] in held) > MOST_ENTRIES // 2:
+                    yield from filters(held)
+                    held = empty()
+        yield from filters(together(held))
         yield rows(lang=list(totals), n=list(totals.values()))
 
-    return texts.mapInArrow(count, "words int, part long, filter binary, id long, lang string, word string, n long")
+    return texts.mapInArrow(count, "words int, part long, filter binary, lang string, n long, names array<struct<id:long,lang:string,word:string>>")
 
 
 def _merge_filters(filters: DataFrame, least: int, range_bits: int) -> DataFrame:
@@ -317,7 +324,7 @@ def collocations(
     filters = counted.where("filter IS NOT NULL").select("words", "part", "filter")
     frequent = cut_lineage(_merge_filters(filters, min_count, range_bits))
     totals = counted.where("n IS NOT NULL").groupBy("lang").agg(F.sum("n").alias("n"))
-    names = counted.where("id IS NOT NULL").groupBy("id").agg(F.min("lang").alias("lang"), F.min("word").alias("word"))
+    names = counted.where("names IS NOT NULL").select(F.inline("names")).groupBy("id").agg(F.min("lang").alias("lang"), F.min("word").alias("word"))
 
     phrases = frequent.where(F.size("ids") > 1)
     shorter = phrases.where(F.size("ids") > 2).select(

@@ -12,6 +12,7 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,8 +27,9 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_SIGNED = re.compile(r"ey[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-_ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]*KEY-----(.+?)-----END [A-Z0-9 ]*KEY-----", re.S)
+#: Three parts joined by dots. Each run of characters is tried from its beginning only, so that long ones take no longer.
+_DOTTED = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+_ARMOUR = re.compile(r"-----(BEGIN|END) [A-Z0-9 ]{0,40}KEY-----")
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 #: What may interrupt encoded data: white space, real or escaped, escaped slashes, and the joints of string literals.
 _BREAK = re.compile(r"""(?:\\+[nrt]|\\*\s|\\+(?=/)|\\*["'][\s+,.\\]*["'])+""")
@@ -35,6 +37,8 @@ _PIECE = re.compile(r"[A-Za-z0-9+/_-]+")
 #: How private keys begin in base64 and hexadecimal.
 _KEY_START = re.compile(r"(?:M[A-I]|b3BlbnNzaC1r|30)[A-Za-z0-9+/_-]{14}")
 _OPENSSH = b"openssh-key-v1\0"
+#: The longest key in characters, many times the size of any in use.
+_LONGEST_KEY = 1 << 18
 
 
 def _base64(text: str) -> bytes:
@@ -92,20 +96,31 @@ def is_private_key(data: bytes) -> bool:
 
 
 def _stated_size(data: bytes) -> int:
-    """The size that a key's first bytes state for the whole; 0 if they are no key's."""
+    """The size that a key's first bytes state for the whole; 0 if they are no key's or too few to tell.
+
+    A key begins with a version number or with a list that fits into it, which hardly any other data do.
+    """
     number = lambda at: int.from_bytes(data[at : at + 4], "big")
     if data.startswith(_OPENSSH):
-        at = len(_OPENSSH)
-        for _ in range(3):  # cipher, derivation and its options
-            at += 4 + number(at)
-        keys, at = number(at), at + 4
-        for _ in range(min(keys, 16) + 1):  # public keys and the private part
-            at += 4 + number(at)
-        return at
+        def skip(at: int, fields: int) -> int:
+            for _ in range(fields):
+                if at + 4 > len(data):
+                    return at if at > _LONGEST_KEY else 0
+                at += 4 + number(at)
+            return at
+
+        at = skip(len(_OPENSSH), 3)  # cipher, derivation and its options
+        if at == 0 or at > _LONGEST_KEY:
+            return at
+        return skip(at + 4, min(number(at), 16) + 1) if at + 4 <= len(data) else 0  # public keys and the private part
     if data[:1] != b"\x30" or len(data) < 6:
         return 0
     octets = data[1] & 0x7F if data[1] & 0x80 else 0
-    return 2 + octets + (int.from_bytes(data[2 : 2 + octets], "big") if octets else data[1]) if octets <= 4 else 0
+    if octets > 4:
+        return 0
+    size, at = int.from_bytes(data[2 : 2 + octets], "big") if octets else data[1], 2 + octets
+    version, nested = data[at : at + 2] == b"\x02\x01", data[at : at + 1] == b"\x30" and (data[at + 1] & 0x80 or data[at + 1] + 2 < size)
+    return at + size if version or nested else 0
 
 
 def _key_end(text: str, start: int) -> int | None:
@@ -119,26 +134,51 @@ def _key_end(text: str, start: int) -> int | None:
     pieces, held, at = [], 0, start
     needed = digits(_stated_size(decode(text[start : start + 16])))
     openssh = text.startswith("b3Blbn", start)
-    if not (openssh or 0 < needed <= len(text) - start):
+    if not (openssh or 0 < needed <= min(len(text) - start, _LONGEST_KEY)):
         return None
-    while piece := _PIECE.match(text, at):
+    # Read no more than the key still needs; an OpenSSH key tells its size as it is read.
+    while held < _LONGEST_KEY and (piece := _PIECE.match(text, at, at + (needed - held if needed > held else max(held, 400)))):
         pieces.append(piece[0])
         held += len(piece[0])
         if openssh:
             whole = "".join(pieces)
             needed = digits(_stated_size(decode(whole[: len(whole) // 4 * 4])))
+            if needed > _LONGEST_KEY:
+                return None
         if 0 < needed <= held:
             end = piece.end() - (held - needed)
             if not is_private_key(decode("".join(pieces)[:needed])):
                 return None
             return end + len(re.match("={0,2}", text[end : end + 2])[0])
-        gap = _BREAK.match(text, piece.end())
-        if not gap:
-            return None
-        at = gap.end()
+        at = piece.end()
+        if not _PIECE.match(text, at, at + 1):
+            gap = _BREAK.match(text, at)
+            if not gap:
+                return None
+            at = gap.end()
     return None
 
 
+def _armoured(text: str) -> Iterator[tuple[int, int]]:
+    """Places of private keys between a BEGIN line and the next END line."""
+    begin = None
+    for line in _ARMOUR.finditer(text):
+        if line[1] == "BEGIN":
+            begin = line
+        elif begin:
+            if is_private_key(_base64(_BREAK.sub("", text[begin.end() : line.start()]))):
+                yield begin.start(), line.end()
+            begin = None
+
+
+def _signed(text: str) -> Iterator[tuple[int, int]]:
+    """Places of signed tokens, which begin like an encoded JSON object."""
+    for run in _DOTTED.finditer(text):
+        start = run[0].find("ey", 0, run[0].index("."))
+        if start >= 0 and is_signed_token(run[0][start:]):
+            yield run.start() + start, run.end()
+
+
 def is_signed_token(text: str) -> bool:
     """Whether the part before the first dot decodes to a JSON object that names an algorithm."""
     try:
@@ -161,23 +201,26 @@ def scan(text: str) -> list[tuple[str, int, int]]:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 18]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if "ey" in text and "." in text:
-        found += [("signed_token", *m.span()) for m in _SIGNED.finditer(text) if is_signed_token(m[0])]
+        found += [("signed_token", *span) for span in _signed(text)]
     keys = []
     if "-----BEGIN " in text:
-        keys = [m.span() for m in _ARMOURED.finditer(text) if is_private_key(_base64(_BREAK.sub("", m[1])))]
+        keys = list(_armoured(text))
     at = 0
     while m := _KEY_START.search(text, at):
-        inside = next((b for a, b in keys if a <= m.start() < b), None)
+        # Keys are in order: the last one before this place is the only one that it can lie in.
+        before = bisect_right(keys, m.start(), key=lambda span: span[0]) - 1
+        inside = keys[before][1] if before >= 0 and m.start() < keys[before][1] else None
         end = inside or _key_end(text, m.start())
         if end and not inside:
-            keys.append((m.start(), end))
+            keys.insert(before + 1, (m.start(), end))
         at = end or m.start() + 2
     for m in _ENCODED.finditer(text):
-        if any(a <= m.start() < b for a, b in keys):
+        before = bisect_right(keys, m.start(), key=lambda span: span[0]) - 1
+        if before >= 0 and m.start() < keys[before][1]:
             continue
         hexadecimal = re.fullmatch(r"(?:[0-9A-Fa-f]{2})+", m[0])
         if is_private_key(_base64(m[0])) or hexadecimal and is_private_key(bytes.fromhex(m[0])):
-            keys.append(m.span())
+            keys.insert(before + 1, m.span())
     found += [("private_key", *span) for span in keys]
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
 

@@ -3,6 +3,7 @@
 import base64
 import json
 import sys
+import time
 from pathlib import Path
 
 sys.path.insert(0, str(Path(__file__).parent))
@@ -81,3 +82,11 @@ def test_documents(spark):
     by_id = {r.doc_id: r.text for r in masked.collect()}
     assert by_id[len(texts)] == "x [secret] y [secret] z"
     assert all(by_id[i + 1] == t for i, t in enumerate(texts[:-1]) if not secret_scan.scan(t or ""))
+
+
+def test_time_grows_with_the_text_only():
+    """Long runs that begin like a key or token over and over, made up for the test."""
+    for run in ("30", "MIIE", "ey", "b3BlbnNzaC1rZXktdjEA", "-----BEGIN PRIVATE KEY-----\n", "a.", base64.b64encode(bytes(range(256))).decode()):
+        started = time.process_time()
+        secret_scan.scan(run * (1_000_000 // len(run)))
+        assert time.process_time() - started < 20, run[:20]

@@ -33,6 +33,8 @@ from stayframe.llm.shared import cut_lineage, id_and_text, raw_texts
 SEED = 42
 LEAF = 96  # fingerprints compared with each other at the bottom of a tree
 SAMPLED_PER_SHARD = 48
+#: Fingerprints that the driver holds at most to grow the tree, 8 MB.
+MOST_SAMPLED = 1 << 20
 CHUNK = 1 << 15  # shingles whose bits are counted at once
 
 
@@ -186,11 +188,14 @@ def linked_fingerprints(distinct: DataFrame, max_distance: int = 2, shard_rows:
     """Links ``a``, ``b`` that connect all of the distinct ``fingerprint`` values within ``max_distance`` bits.
 
     The tree that deals fingerprints out to shards is grown on the driver from a sample
-    of 48 fingerprints for each ``shard_rows`` of them, 8 bytes each.
+    of 48 fingerprints for each ``shard_rows`` of them, 8 bytes each, and no more than
+    ``MOST_SAMPLED``. Larger shards than that allows for are divided where they are searched.
     """
     if max_distance % 2:
         raise ValueError("max_distance must be even")
-    shards = -(-distinct.count() // shard_rows)
+    rows = distinct.count()
+    shard_rows = max(shard_rows, rows * SAMPLED_PER_SHARD // MOST_SAMPLED)
+    shards = -(-rows // shard_rows)
     sample = []
     if shards > 1:
         keep = F.pmod(F.xxhash64("fingerprint"), F.lit(shard_rows)) < SAMPLED_PER_SHARD

@@ -44,7 +44,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences with an even mixture of sources."""
+    """Tokenise the documents and pack them into sequences that each hold the sources in their overall shares."""
     return packing.pack(docs, vocabulary())
 
 
@@ -58,7 +58,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each one's result is written as Parquet and read again by the next."""
+    """Apply all stages to ``documents``; each one's result is written as Parquet and read again by the next.
+
+    The files lie in a ``corpus-`` folder of the shared checkpoint folder. Whoever owns that folder clears it.
+    """
     folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = read_table(spark, data_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):

@@ -92,11 +92,12 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document repeats elsewhere in strings of 400 bytes, and a digest of the rest."""
+    """How much of every document repeats elsewhere in strings of 400 bytes, a digest of the rest, and the rest as text."""
     left = repeated_text.remove_repeats(read_table(spark, data_dir, "documents"), length=400)
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
     return left.select(
-        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),  # a cut may fall inside a character
     )
 
 

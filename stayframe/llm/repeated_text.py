@@ -28,9 +28,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayframe.llm.shared import Spans, cut_lineage, mixed
+from stayframe.llm.shared import Spans, cut_lineage, join_counted, mixed
 
 STEP = 16
+#: Starts of a long text that are parsed at once; a phrase across two such parts is cut there.
+PART = 1 << 23
 KEY = ["doc_id", "text_hash"]
 
 
@@ -110,9 +112,13 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             found = [(np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2]
             sizes = [0]
             for text in batch.column("text"):
-                data = np.frombuffer(text.as_py(), np.uint8)
-                found.append(phrases(Spans(data), len(data), length))
-                sizes.append(len(found[-1][0]))
+                data, size = np.frombuffer(text.as_py(), np.uint8), 0
+                for at in range(0, len(data) - length + 1, PART):
+                    part = data[at : at + PART + length - 1]
+                    first, last, trigger, context, whole = phrases(Spans(part), len(part), length)
+                    found.append((first + at, last + at, trigger + at, context, whole))
+                    size += len(first)
+                sizes.append(size)
             offsets = pa.array(np.cumsum(sizes), pa.int32())
             columns = [np.concatenate(c) for c in zip(*found)]
             values = [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c.astype(np.int32)) for c in columns]
@@ -128,14 +134,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     each = parsed.select(*KEY, F.inline(F.arrays_zip("first", "last", "trigger", "context", "whole")))
 
     contexts = each.groupBy("context").agg(F.count("*").alias("n"), F.min("whole").alias("least"), F.max("whole").alias("most"))
-    several = contexts.where("n > 1").select("context", (F.col("least") == F.col("most")).alias("alike"))
-    shared = cut_lineage(each.join(several, "context"))
+    several = contexts.where("n > 1").select("context", "n", (F.col("least") == F.col("most")).alias("alike"))
+    shared = cut_lineage(join_counted(each, several, ["context"]))
     span = [*KEY, "first", "last"]
     repeated = shared.where("alike").select(span)
 
     unlike = shared.where("not alike")
     kinds = unlike.groupBy("context", "whole").agg(F.count("*").alias("n"), F.min(F.struct(*KEY, "first", "last", "trigger")).alias("copy"))
-    repeated = repeated.union(unlike.join(kinds.where("n > 1").select("context", "whole"), ["context", "whole"]).select(span))
+    repeated = repeated.union(join_counted(unlike, kinds.where("n > 1").select("context", "whole", "n"), ["context", "whole"]).select(span))
 
     # One copy of each phrase that is still open, in blocks, then start by start.
     open_phrases = kinds.select("copy.*").groupBy(*KEY).agg(F.collect_list(F.struct("first", "last", "trigger")).alias("p"))
@@ -144,7 +150,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
         _exploding(["first", "last", "shared"], lambda data, *p: blocks(Spans(data), length, *(x.astype(np.int64) for x in p))),
         f"{key}, first int, last int, shared long",
     )
-    frequent = cut.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").select("shared")
+    frequent = cut.groupBy("shared").agg(F.count("*").alias("n")).where("n > 1").select("shared")  # of one copy each: no block is very frequent
     open_blocks = cut.join(frequent, "shared").groupBy(*KEY).agg(F.collect_list(F.struct("first", "last")).alias("b"))
 
     def single(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

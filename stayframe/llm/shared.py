@@ -51,14 +51,14 @@ def raw_texts(batch: pa.RecordBatch, name: str = "text") -> list[bytes]:
 
 
 _BASE = 0x2127599BF4325C37
+_INVERSE = pow(_BASE, -1, 1 << 64)
+_STRETCH = 1 << 20
 
 
 @lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the hash base and of its inverse modulo 2**64."""
-    inverse = pow(_BASE, -1, 1 << 64)
-    one = np.ones(1, np.uint64)
-    return tuple(np.cumprod(np.concatenate((one, np.full(n - 1, b, np.uint64))), dtype=np.uint64) for b in (_BASE, inverse))
+def _powers(base: int) -> np.ndarray:
+    """The first ``_STRETCH`` powers of ``base`` modulo 2**64."""
+    return np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(_STRETCH - 1, base, np.uint64))), dtype=np.uint64)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -68,13 +68,31 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 class Spans:
-    """Polynomial hashes of any spans of a byte string, each in constant time."""
+    """Polynomial hashes of any spans of a byte string, each in constant time; takes 8 bytes of memory for each of its bytes."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(21, len(data).bit_length())
-        power, self.inverse = _powers(size)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[: len(data)], out=self.sums[1:])
+        for at in range(0, len(data), _STRETCH):
+            part = data[at : at + _STRETCH].astype(np.uint64) + np.uint64(1)
+            part *= _powers(_BASE)[: len(part)] * np.uint64(pow(_BASE, at, 1 << 64))
+            np.cumsum(part, out=self.sums[at + 1 : at + 1 + len(part)])
+            self.sums[at + 1 : at + 1 + len(part)] += self.sums[at]
+        self.far = np.array([pow(_INVERSE, at, 1 << 64) for at in range(0, len(data) + 1, _STRETCH)], np.uint64)
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
+        found = (self.sums[ends] - self.sums[starts]) * _powers(_INVERSE)[starts % _STRETCH]
+        return mixed(found if len(self.far) == 1 else found * self.far[starts // _STRETCH])
+
+
+def join_counted(many: DataFrame, few: DataFrame, keys: list[str], count_col: str = "n") -> DataFrame:
+    """Inner join of ``many`` with the one row that ``few`` has for a key, however unevenly the keys are spread.
+
+    ``count_col`` says how many rows of ``many`` have the key. A key with a thousandth of
+    them or more would load one task: as there are at most a thousand such keys, their rows
+    are broadcast, and the rows they meet are not shuffled.
+    """
+    few = cut_lineage(few)
+    total = few.agg(F.sum(count_col)).first()[0] or 0
+    frequent = F.col(count_col) * 1000 >= total
+    hot, others = F.broadcast(few.where(frequent).drop(count_col)), few.where(~frequent).drop(count_col)
+    return many.join(hot, keys).unionByName(many.join(hot.select(keys), keys, "left_anti").join(others, keys))

@@ -20,6 +20,7 @@ from corpus import EXTRA, SCHEMA, documents, odd_texts, sentence
 from stayframe.llm import (
     decontamination, language_id, near_duplicates, packing, quality_model, quality_rules, repeated_text, sharding, token_counts,
 )
+from stayframe.llm.shared import Spans, join_counted
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -61,6 +62,27 @@ def test_repeats_match_plain_search(spark):
         assert [(s.start, s.end) for s in row.removed] == list(zip(edges[::2].tolist(), edges[1::2].tolist()))
 
 
+def test_long_texts_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(repeated_text, "PART", 100)
+    test_repeats_match_plain_search(spark)
+
+
+def test_hashes_of_spans_in_any_stretch():
+    data = np.random.default_rng(3).integers(0, 4, (1 << 21) + 5000).astype(np.uint8)
+    data[(1 << 20) + 7 :][:3000] = data[5:3005]
+    data[-3000:] = data[5:3005]
+    starts = np.array([5, (1 << 20) + 7, len(data) - 3000, 6])
+    assert len(set(Spans(data).hashes(starts, starts + 3000).tolist())) == 2
+    assert Spans(data).hashes(starts, starts + 3000)[0] == Spans(data[5:3005]).hashes(np.array([0]), np.array([3000]))[0]
+
+
+def test_join_with_very_frequent_keys(spark):
+    many = spark.range(3000).selectExpr("if(id < 1500, 7, id % 1100) AS k", "id AS hot", "id % 2 AS parity").union(spark.createDataFrame([(None, 1, 1)], "k long, hot long, parity long"))
+    counts = many.where("k IS NOT NULL").groupBy("k", "parity").count().where("k % 3 = 1").selectExpr("k", "parity", "count AS n", "k * 2 AS twice")
+    got = join_counted(many, counts, ["k", "parity"])
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in many.join(counts, ["k", "parity"]).select("k", "parity", "hot", "twice").collect())
+
+
 def test_repeated_rows_leave_nothing(spark):
     docs = documents(spark, [sentence(random.Random(2), 100)])
     assert [bytes(r.kept) for r in repeated_text.remove_repeats(docs.union(docs)).collect()] == [b"", b""]

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayframe.llm.shared import Spans, cut_lineage, join_counted, mixed
+from stayframe.llm.shared import Spans, join_counted, mixed, stored
 
 STEP = 16
 #: Starts of a long text that are parsed at once; a phrase across two such parts is cut there.
@@ -128,14 +128,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             )
 
     long_enough = docs.where(F.octet_length("text") >= length)
-    parsed = cut_lineage(long_enough.mapInArrow(
+    parsed = stored(long_enough.mapInArrow(
         parse, f"{key}, first array<int>, last array<int>, trigger array<int>, context array<long>, whole array<long>"
     ))
     each = parsed.select(*KEY, F.inline(F.arrays_zip("first", "last", "trigger", "context", "whole")))
 
     contexts = each.groupBy("context").agg(F.count("*").alias("n"), F.min("whole").alias("least"), F.max("whole").alias("most"))
     several = contexts.where("n > 1").select("context", "n", (F.col("least") == F.col("most")).alias("alike"))
-    shared = cut_lineage(join_counted(each, several, ["context"]))
+    shared = stored(join_counted(each, several, ["context"]))
     span = [*KEY, "first", "last"]
     repeated = shared.where("alike").select(span)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from functools import lru_cache
 
 import numpy as np
@@ -40,6 +41,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like :func:`cut_lineage`, for large tables of numbers: they take less room as Parquet."""
+    path = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Only the two columns an operator reads, as ``doc_id`` and ``text``; a null text is empty."""
     return docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
@@ -91,7 +99,7 @@ def join_counted(many: DataFrame, few: DataFrame, keys: list[str], count_col: st
     them or more would load one task: as there are at most a thousand such keys, their rows
     are broadcast, and the rows they meet are not shuffled.
     """
-    few = cut_lineage(few)
+    few = stored(few)
     total = few.agg(F.sum(count_col)).first()[0] or 0
     frequent = F.col(count_col) * 1000 >= total
     hot, others = F.broadcast(few.where(frequent).drop(count_col)), few.where(~frequent).drop(count_col)

@@ -66,16 +66,3 @@ def read_partitions(spark: SparkSession, path: str, column: str, values: list[in
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], f"{schema}, {column} BIGINT")
-
-
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder (``spark.checkpoint.dir``), which upserts cut lineage into."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise ValueError("set spark.checkpoint.dir to a folder on shared storage before upserting tables")
-    sc.setCheckpointDir(configured)
-    return configured

@@ -309,6 +309,42 @@ def portfolio_summary(months: DataFrame) -> DataFrame:
     )
 
 
+def cost_benchmark(ledger: DataFrame, uploads: DataFrame) -> DataFrame:
+    """Share of each cost category in a hotel's costs of a year, beside the mean share that other hotels have.
+
+    Each month's costs come from the newest upload covering it. Labels off the fixed list
+    count as ``Other``. Shares, unlike amounts, compare across currencies. Hotels whose
+    costs of the year don't sum to more than 0 have no shares and are no benchmark.
+    """
+    keys = ["hotel_id", "month_start", UPLOAD]
+    dated = ledger.where(F.col("date").isNotNull()).withColumn("month_start", F.trunc("date", "month"))
+    label = F.lower("cost_category")
+    names = {**{name.lower(): name for name in PLACEHOLDER_COST_CATEGORIES}, "f&b": "Food & Beverage"}
+    category = F.when(label.isNotNull(), F.coalesce(*[F.when(label == text, name) for text, name in names.items()], F.lit("Other")))
+    costs = dated.groupBy(*keys, category.alias("category")).agg(F.coalesce(F.sum("cost"), F.lit(0.0)).alias("cost"))
+    newest = F.max(F.struct("uploaded_at", UPLOAD)).over(Window.partitionBy(*keys[:2])).getField(UPLOAD)
+    current = costs.join(uploads.select(UPLOAD, "uploaded_at"), UPLOAD).withColumn("_newest", newest).where(F.col(UPLOAD) == F.col("_newest"))
+
+    categories = [*PLACEHOLDER_COST_CATEGORIES, "Other"]
+    by_year = current.where(F.col("category").isNotNull()).groupBy("hotel_id", F.year("month_start").cast("int").alias("year")).agg(
+        F.sum("cost").alias("total"), *[F.sum(F.when(F.col("category") == name, F.col("cost"))).alias(name) for name in categories]
+    )
+    has_shares = F.col("total") > 0
+    share = lambda name: F.when(has_shares, F.col(name) / F.col("total") * 100.0)
+    # One row a year, however many hotels there are.
+    sums = by_year.where(has_shares).groupBy("year").agg(F.count("*").alias("n"), *[F.sum(share(name)).alias(f"all {name}") for name in categories])
+    others = F.coalesce("n", F.lit(0)) - has_shares.cast("long")
+    lines = [
+        F.struct(
+            F.lit(name).alias("category"), F.col(name).alias("cost"), share(name).alias("share_pct"), others.alias("n_others"),
+            # What is left after taking the hotel's own share away may miss 0 by a rounding error.
+            F.when(others > 0, F.greatest(F.lit(0.0), (F.coalesce(f"all {name}", F.lit(0.0)) - F.coalesce(share(name), F.lit(0.0))) / others)).alias("others_share_pct"),
+        )
+        for name in categories
+    ]
+    return by_year.join(F.broadcast(sums), "year", "left").select("hotel_id", "year", F.inline(F.array(*lines))).where(F.col("cost").isNotNull())
+
+
 def upload_duplicates(uploads: DataFrame, cells: DataFrame) -> DataFrame:
     """Sheets uploaded more than once, each pointed at its original upload.
 

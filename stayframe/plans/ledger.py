@@ -114,6 +114,10 @@ def ledger_portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return la.portfolio_summary(ledger_current_months(spark, data_dir))
 
 
+def ledger_cost_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return la.cost_benchmark(ledger_rows(spark, data_dir), _uploads(spark, data_dir))
+
+
 def export_plans(plan: DataFrame, out_dir: str, run_date: dt.date) -> int:
     """Write each upload's plan as ``upload_<id>/plan_yyyyMMdd.csv``, months in order; returns the number of files."""
 

@@ -296,3 +296,21 @@ SELECT hotel_id, CAST(year(month_start) AS INTEGER) AS year, count(*) AS n_month
   sum(cost) AS cost, sum(ebitda) AS ebitda, sum(ebitda) / nullif(sum(revenue), 0) AS profit_margin
 FROM current_months GROUP BY ALL
 """
+
+LEDGER_COST_BENCHMARK = LEDGER_CTE + "," + _CURRENT_MONTHS + """
+, lines AS (
+  SELECT l.hotel_id, CAST(year(l.date) AS INTEGER) AS year, coalesce(l.cost, 0) AS cost,
+    CASE WHEN lower(cost_category) IN ('food & beverage', 'f&b') THEN 'Food & Beverage'
+         WHEN lower(cost_category) IN ('staff', 'maintenance', 'energy', 'marketing', 'administration') THEN upper(cost_category[1]) || lower(cost_category[2:])
+         ELSE 'Other' END AS category
+  FROM ledger l JOIN current_months m ON m.hotel_id = l.hotel_id AND m.upload_id = l.upload_id AND m.month_start = date_trunc('month', l.date)
+  WHERE cost_category IS NOT NULL),
+costs AS (SELECT hotel_id, year, category, sum(cost) AS cost FROM lines GROUP BY ALL),
+totals AS (SELECT hotel_id, year, sum(cost) AS total FROM costs GROUP BY ALL),
+shares AS (SELECT c.*, CASE WHEN total > 0 THEN cost / total * 100 END AS share_pct FROM costs c JOIN totals USING (hotel_id, year))
+SELECT s.hotel_id, s.year, s.category, s.cost, s.share_pct, count(o.hotel_id) AS n_others,
+  CASE WHEN count(o.hotel_id) > 0 THEN sum(coalesce(p.share_pct, 0)) / count(o.hotel_id) END AS others_share_pct
+FROM shares s LEFT JOIN totals o ON o.year = s.year AND o.hotel_id <> s.hotel_id AND o.total > 0
+LEFT JOIN shares p ON p.hotel_id = o.hotel_id AND p.year = o.year AND p.category = s.category
+GROUP BY ALL
+"""

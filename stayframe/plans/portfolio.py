@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stayframe.operators import budget, market, portfolio, reforecast, reports, revenue_checks, snapshots
 from stayframe.operators.current import newest_lines
 from stayframe.plans.ledger import ledger_current_months
-from stayframe.plans.stays import current, hotels, ingested
+from stayframe.plans.stays import current, hotels, ingested, monthly_ratio_report, monthly_yoy_report
+from stayframe.sources import report_workbooks
 from stayframe.sources.extracts import ingest_extracts
-from stayframe.sources.tables import read_table
+from stayframe.sources.tables import new_folder, read_table
 
 
 def _monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +123,18 @@ def extract_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booking_pace_to_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.booking_pace_to_actual(ingested(spark, data_dir))
+
+
+def hotel_report_workbooks(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write each hotel's monthly report, ratios and budget as a workbook, and give the cells that the workbooks hold.
+
+    They go to ``folder``, by default a new one in the session's shared checkpoint folder.
+    """
+    folder = folder or new_folder(spark, "reports")
+    reports = {
+        "Monthly": monthly_yoy_report(spark, data_dir),
+        "Ratios": monthly_ratio_report(spark, data_dir),
+        "Budget": budget_annual_report(spark, data_dir),
+    }
+    report_workbooks.write_workbooks(reports, folder)
+    return report_workbooks.read_workbooks(spark, folder)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from stayframe.plans.stays_sql import CURRENT_CTE, DELIVERIES_CTE, INGESTED_CTE, day_of, strip
+from stayframe.plans.stays_sql import (
+    CURRENT_CTE, DELIVERIES_CTE, INGESTED_CTE, MONTHLY_RATIO_REPORT, MONTHLY_YOY_REPORT, day_of, strip,
+)
 
 _REVPAR = """
 , monthly AS (
@@ -296,3 +298,25 @@ SELECT hotel_id, file_id, snapshot_date, year_month,
   CAST(otb_revenue AS DOUBLE) / nullif(CAST(actual_revenue AS DOUBLE), 0) * 100.0 AS revenue_share_pct
 FROM w WHERE n_future > 0 AND month_open = 0
 """
+
+
+def _sheet_cells(sheet: str, report: str, order: str, numbers: list[str], texts: list[str]) -> str:
+    """SQL for the filled cells of a report's sheet, rows numbered in reading order."""
+    numbered = f"(SELECT *, CAST(row_number() OVER (PARTITION BY hotel_id ORDER BY {order}) AS INTEGER) AS row_no FROM ({report}))"
+    cell = "SELECT hotel_id, '{sheet}' AS sheet, row_no, '{name}' AS header, {number} AS number, {text} AS text FROM {rows} WHERE {name} IS NOT NULL"
+    number_cells = [cell.format(sheet=sheet, name=n, number=f"CAST({n} AS DOUBLE)", text="NULL", rows=numbered) for n in numbers]
+    text_cells = [cell.format(sheet=sheet, name=n, number="NULL", text=n, rows=numbered) for n in texts]
+    return " UNION ALL ".join(number_cells + text_cells)
+
+
+HOTEL_REPORT_WORKBOOKS = " UNION ALL ".join([
+    _sheet_cells(
+        "Monthly", MONTHLY_YOY_REPORT, "month NULLS LAST",
+        ["month", "n_rooms_2024", "n_rooms_2025", "ca_room_2024", "ca_room_2025", "n_rooms_variation_25_24", "ca_room_variation_25_24"], ["month_name"],
+    ),
+    _sheet_cells("Ratios", MONTHLY_RATIO_REPORT, "year, month", ["year", "month", "days_in_month", "n_rooms", "ca_room", "occupancy_pct", "adr"], []),
+    _sheet_cells(
+        "Budget", BUDGET_ANNUAL_REPORT, "year, month, budget_revenue NULLS FIRST, budget_rooms NULLS FIRST",
+        ["year", "month", "budget_revenue", "budget_rooms", "budget_adr"], ["source"],
+    ),
+])

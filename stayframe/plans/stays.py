@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stayframe.operators import current as cur
-from stayframe.operators import forecast_model
+from stayframe.operators import forecast_model, history
 from stayframe.operators import reports, stay_metrics
 from stayframe.sources import budget_input, deliveries, extracts
 from stayframe.sources.tables import read_table
@@ -137,3 +137,15 @@ def monthly_ratio_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue_forecast_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_model.forecast(current(spark, data_dir), 30)
+
+
+def stay_to_date_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.to_date_report(current(spark, data_dir), hotels(spark, data_dir))
+
+
+def stay_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.version_history(ingested(spark, data_dir))
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.forecast_backtest(ingested(spark, data_dir))

@@ -7,6 +7,9 @@ date arithmetic behave the same for every table.
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,3 +69,16 @@ def read_partitions(spark: SparkSession, path: str, column: str, values: list[in
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], f"{schema}, {column} BIGINT")
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """The path of a folder not used before, in the checkpoint folder that all executors share.
+
+    A local session that names none gets a temporary one.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = tempfile.mkdtemp(prefix="stayframe-")
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -3,6 +3,7 @@
 import pytest
 from frames import diff, duckdb_views, spark_rows, sql_rows
 
+from stayframe.plans import history_sql as hsql
 from stayframe.plans import ledger as lq
 from stayframe.plans import ledger_sql as lsql
 from stayframe.plans import portfolio as pq
@@ -35,6 +36,9 @@ CASES = [
     (sq.monthly_summary, ssql.MONTHLY_SUMMARY),
     (sq.monthly_yoy_report, ssql.MONTHLY_YOY_REPORT),
     (sq.monthly_ratio_report, ssql.MONTHLY_RATIO_REPORT),
+    (sq.stay_to_date_report, hsql.STAY_TO_DATE_REPORT),
+    (sq.stay_version_history, hsql.STAY_VERSION_HISTORY),
+    (sq.forecast_backtest, hsql.FORECAST_BACKTEST),
     (pq.revpar_monthly, psql.REVPAR_MONTHLY),
     (pq.revpar_top_hotels, psql.REVPAR_TOP_HOTELS),
     (pq.hotel_yoy_ranking, psql.HOTEL_YOY_RANKING),
@@ -47,6 +51,7 @@ CASES = [
     (pq.budget_display, psql.BUDGET_DISPLAY),
     (pq.budget_vs_actual, psql.BUDGET_VS_ACTUAL),
     (pq.forecast_scenario_report, psql.FORECAST_SCENARIO_REPORT),
+    (pq.hotel_report_workbooks, psql.HOTEL_REPORT_WORKBOOKS),
     (pq.revenue_change_bridge, csql.REVENUE_CHANGE_BRIDGE),
     (pq.ledger_stay_reconciliation, csql.LEDGER_STAY_RECONCILIATION),
     (pq.snapshot_changes, psql.SNAPSHOT_CHANGES),
@@ -74,6 +79,7 @@ CASES = [
     (lq.ledger_upload_duplicates, lsql.LEDGER_UPLOAD_DUPLICATES),
     (lq.ledger_current_months, lsql.LEDGER_CURRENT_MONTHS),
     (lq.ledger_portfolio_summary, lsql.LEDGER_PORTFOLIO_SUMMARY),
+    (lq.ledger_cost_benchmark, lsql.LEDGER_COST_BENCHMARK),
 ]
 
 

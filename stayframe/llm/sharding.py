@@ -63,12 +63,13 @@ def split(rows: DataFrame, total: int, range_bytes: float) -> tuple[np.ndarray,
         splitters = merged
 
 
-def assign_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", text_col: str = "text", rows_per_range: int = 500_000, tolerance: float = 0.01) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", text_col: str = "text", rows_per_range: int = 500_000, tolerance: float = 0.05) -> DataFrame:
     """``doc_id``, ``size``, ``text_crc32``, ``shard`` (from 0) and ``slot`` (from 0 without gaps) of every row.
 
     ``size`` is the text's UTF-8 bytes plus 16; shards differ in size by little more than
-    their largest text. All copies of a text share a shard if they make up at most
-    ``tolerance`` of one. A null text has no bytes. Repeated rows and null ids each get a
+    their largest text. All copies of a text share a shard if they are no larger than two of
+    the largest texts or make up at most ``tolerance`` of a shard; more than that would
+    make it clearly too large. A null text has no bytes. Repeated rows and null ids each get a
     slot of their own.
 
     The driver holds 24 sampled keys for each range, and a range holds about
@@ -86,14 +87,16 @@ def assign_shards(docs: DataFrame, shards: int = 40, id_col: str = "doc_id", tex
         [tuple(map(int, r)) for r in before.itertuples(index=False)], "range int, rows_before long, bytes_before long"
     )
 
+    # Copies go where their middle lies, which moves a shard's end by half their size at most: no more than the largest text may.
+    whole = max(2 * int(sums["largest"].max()) if len(sums) else 0, tolerance * total / shards)
     ordered = Window.partitionBy("range").orderBy("hash", "row")
     copies = Window.partitionBy("range", "hash")
     placed = (
         rows.withColumn("range", _ranges(splitters)).join(F.broadcast(offsets), "range")
         .withColumn("rank", F.col("rows_before") + F.row_number().over(ordered) - 1)
         .withColumn("begins", F.col("bytes_before") + F.sum("size").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-        .withColumn("together", F.sum("size").over(copies) <= tolerance * total / shards)
-        .withColumn("begins", F.when(F.col("together"), F.min("begins").over(copies)).otherwise(F.col("begins")))
+        .withColumn("copied", F.when(F.count("*").over(copies) > 1, F.sum("size").over(copies)))
+        .withColumn("begins", F.when(F.col("copied") <= whole, F.min("begins").over(copies) + F.col("copied") / 2).otherwise(F.col("begins")))
         .withColumn("shard", F.least(F.lit(shards - 1), F.floor(F.col("begins") * shards / max(total, 1))).cast("int"))
         .select("doc_id", "size", "text_crc32", "shard", "rank")
     )

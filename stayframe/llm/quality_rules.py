@@ -20,7 +20,7 @@ LEADING_MARKS = r"^(?:\s*(?:#{1,6}|[*>])\s)+(?=.*\p{L})"
 #: Phrases of page furniture; they count in short lines only. What prose also says ("a sign in the
 #: window", "bake the cookies") counts only where it is worded as an instruction, a link or a notice.
 BOILERPLATE = (
-    r"(?i)©|\b(?:all rights reserved|licensed under|(?<!\bin )terms of (?:use|service)|privacy policy|enable javascript|click here"
+    r"(?iu)©|\b(?:all rights reserved|licensed under|(?<!\bin )terms of (?:use|service)|privacy policy|enable javascript|click here"
     r"|(?=sign |log |subscribe)(?<=^\W{0,9}|[.!?:|»›•·/(]\s{0,3}|\b(?:please|or|like and|you must|you need to|you have to)\s)"
     r"(?:sign in|sign up|log in|subscribe)(?=\W*$|\s*[.!?:|»›•·/)]|\s(?:to|with|for|now|here|today|or|via|using|below)\b)"
     r"|subscribe to (?:our|this|the) (?:newsletter|channel|blog|feed|podcast|mailing list)"
@@ -28,7 +28,13 @@ BOILERPLATE = (
     r"|cookies? (?:policy|settings|consent|preferences|notice)|use of cookies|(?:site|website|page|service|shop|app) uses (?:\w+ )?cookies"
     r"|(?:accept|reject|allow|manage|enable|disable)(?: all| our| your)? cookies"
     r"|we use (?:\w+ )?cookies (?:and similar|on (?:this|our)|to (?:improve|give|ensure|make sure|personali|analy|provide|enhance|offer|deliver|help|remember))"
-    r"|(?<=^\W{0,9}|[|»›•·/]\s{0,3})cookies?(?=\W*$|\s*[|»›•·/]))\b"
+    r"|(?<=^\W{0,9}|[|»›•·/]\s{0,3})cookies?(?=\W*$|\s*[|»›•·/])"
+    # The same notices and links in German, French and Spanish.
+    r"|alle rechte vorbehalten|nutzungsbedingungen|datenschutzerklärung|javascript aktivieren|hier klicken|klicken sie hier|cookie-(?:einstellungen|richtlinie)"
+    r"|newsletter abonnieren|tous droits réservés|conditions générales d['’]utilisation|politique de confidentialité|activer javascript|cliquez ici"
+    r"|(?:paramètres|gestion|politique) des cookies|abonnez-vous à (?:notre|la) newsletter|todos los derechos reservados|términos (?:y condiciones )?de uso"
+    r"|política de (?:privacidad|cookies)|habilit(?:e|ar) javascript|(?:haga|haz) clic aquí|configuración de cookies|suscríbe(?:te|se) a (?:nuestro|nuestra|la) newsletter"
+    r")(?![\p{L}\w])"
 )
 WINDOW = 5
 

@@ -181,11 +181,13 @@ def test_line_rules_tell_prose_from_page_furniture(spark):
     prose = [
         "They had a hand in the design in May.", "The catalog in the hall is old.", "A dialog in two acts.", "Put another log in the fire.",
         "There was a sign in the window.", "We share only what we know.", "His share on the exchange fell.", "Bake each cookie for ten minutes.",
+        "En condiciones de uso normales dura años.", "Les conditions d'utilisation de l'eau changent.", "Er wollte hier klickende Geräusche hören.",
         "I subscribe to that view.", "In terms of service, the inn is good.", "## Related Work", "### Results", "> > Quoted twice", "* * A nested item",
     ]
     furniture = [
         "All rights reserved.", "Licensed under CC BY-NC 4.0.", "Terms of use", "Sign in", "Home | Log in", "Please sign up to comment.", "Not a member? Sign up now!",
         "Subscribe to our newsletter", "Subscribe", "Share on Facebook", "We use cookies to improve your visit.", "Accept all cookies", "Privacy | Cookies",
+        "Alle Rechte vorbehalten.", "Datenschutzerklärung", "TOUS DROITS RÉSERVÉS", "Politique de confidentialité", "Todos los derechos reservados.", "Haga clic aquí",
         "This website uses cookies.", "Click here", "© 2020 Example", "## $$$ win !!!", "* * *",
     ]
     lines = spark.createDataFrame([(x,) for x in prose + furniture], "line string")
@@ -325,6 +327,15 @@ def test_shards_are_even_and_keep_copies_together(spark, rows_per_range):
     assert spread.drop([b"the same text again and again"]).max() == 1
 
 
+def test_a_pair_of_long_copies_shares_a_shard(spark):
+    rng = random.Random(12)
+    texts = [sentence(rng, 30) for _ in range(400)] + [sentence(rng, 90) for _ in range(20)] * 2
+    rows = sharding.assign_shards(documents(spark, texts), shards=10).toPandas()
+    sizes = rows.groupby("shard")["size"].sum()
+    assert rows.groupby("text_crc32")["shard"].nunique().max() == 1
+    assert sizes.max() - sizes.min() <= 2 * rows["size"].max()
+
+
 def test_quality_model_learns_from_usable_labels_only(spark):
     rng = random.Random(9)
     texts = [sentence(rng, 40) if i % 2 else " ".join(w.upper() + "$$" for w in sentence(rng, 40).split()) for i in range(240)] + [None, ""]

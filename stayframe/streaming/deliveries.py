@@ -2,10 +2,11 @@
 
 Landing layout (one folder per landing zone):
 
-* ``<landing>/lines/file_id=<id>/`` holds the delivery's lines (extract_rows
-  columns except ``file_id``), written first;
+* ``<landing>/lines/`` holds the deliveries' lines (extract_rows columns), in a
+  folder for each bundle or delivery (see :mod:`stayframe.streaming.landing`),
+  written first;
 * ``<landing>/deliveries/`` receives one manifest row per delivery
-  (extract_files columns) once its lines are complete.
+  (extract_files columns and ``bundle``) once its lines are complete.
 
 The stream watches the manifest folder only. Each micro-batch reads the lines
 of its own deliveries, by their folders' names, so a batch costs the size of
@@ -15,7 +16,8 @@ Outputs are written so that re-running a micro-batch (after a crash between
 the write and the checkpoint commit) gives the same tables:
 
 * the stays table is appended per batch into its own ``ingest_batch``
-  partition, overwritten dynamically, so a retried batch replaces itself;
+  folder, so a retried batch replaces itself. Folders for each hotel would give
+  every batch a small file per hotel;
 * the current view and the monthly summary are versioned tables: only the
   hotels a batch touches are read, recomputed from their previous content plus
   the batch, ignoring any lines the same deliveries left there before, and
@@ -28,7 +30,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -37,8 +38,8 @@ from stayframe.functions.dates import with_calendar
 from stayframe.operators.current import newest_lines
 from stayframe.operators.reports import monthly_summary
 from stayframe.sources.extracts import STAY_COLUMNS, ingest_extracts
-from stayframe.sources.tables import clustered_for_write, read_partitions
 from stayframe.sources.versioned import VersionedTable
+from stayframe.streaming.landing import BUNDLE, arrivals, land, read_landed
 
 MANIFEST_SCHEMA = (
     "file_id BIGINT, hotel_id BIGINT, file_name STRING, received_at TIMESTAMP, byte_size BIGINT, "
@@ -84,15 +85,14 @@ class DeliveryStreamPaths:
         return VersionedTable(self.summary, SUMMARY_SCHEMA)
 
 
-def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
-    """Replace the partitions ``df`` covers, leaving every other partition as it is."""
-    (
-        clustered_for_write(df, list(partition_cols))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Make ``df`` all that a table holds of one micro-batch; other batches stay as they are."""
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/ingest_batch={batch_id}")
+
+
+def land_deliveries(files: DataFrame, rows: DataFrame, paths: DeliveryStreamPaths) -> None:
+    """Hand deliveries that arrive together to the stream; of ``rows``, only their lines are taken."""
+    land(files, rows, "file_id", paths.manifests, paths.lines)
 
 
 class DeliveryBatchWriter:
@@ -103,26 +103,22 @@ class DeliveryBatchWriter:
 
     def __call__(self, manifests: DataFrame, batch_id: int) -> None:
         spark = manifests.sparkSession
-        batch = manifests.dropDuplicates(["file_id"])
-        ids = [r.file_id for r in batch.select("file_id").collect()]  # one number for each delivery of the batch
-        result = ingest_extracts(batch, read_partitions(spark, self.paths.lines, "file_id", ids, LINES_SCHEMA))
-        tag = F.lit(batch_id).cast("bigint")
-        stays = result.stays.persist(StorageLevel.MEMORY_AND_DISK)  # several tables are written from it
+        # Once the manifests are held, their size is known and lines meet them without a shuffle.
+        batch = arrivals(manifests, "file_id").persist()
         try:
-            _overwrite_partitions(
-                stays.withColumn("ingest_batch", tag), self.paths.stays, "hotel_id", "extract_year", "ingest_batch"
-            )
+            result = ingest_extracts(batch, read_landed(spark, self.paths.lines, "file_id", batch, LINES_SCHEMA))
+            write_batch(result.stays, self.paths.stays, batch_id)
             if self.paths.current:
-                self._update_current(spark, stays, batch)
+                self._update_current(spark, result.stays, batch)
+            q = self.paths.quarantine.rstrip("/")
+            write_batch(result.rejected_files, f"{q}/rejected_files", batch_id)
+            write_batch(result.bad_lines, f"{q}/bad_lines", batch_id)
         finally:
-            stays.unpersist()
-        q = self.paths.quarantine.rstrip("/")
-        _overwrite_partitions(result.rejected_files.withColumn("ingest_batch", tag), f"{q}/rejected_files", "ingest_batch")
-        _overwrite_partitions(result.bad_lines.withColumn("ingest_batch", tag), f"{q}/bad_lines", "ingest_batch")
+            batch.unpersist()
 
     def _update_current(self, spark: SparkSession, new_stays: DataFrame, batch: DataFrame) -> None:
-        touched = new_stays.select("hotel_id").distinct()
-        hotels = [r.hotel_id for r in touched.collect()]  # no more than the batch has deliveries
+        found = new_stays.select("hotel_id").distinct().toArrow()  # no more than the batch has deliveries
+        hotels, touched = found.column("hotel_id").to_pylist(), spark.createDataFrame(found)
         if not hotels:
             return
         old = self.paths.current_table.read_few(spark, hotels).join(batch.select("file_id"), "file_id", "left_anti")
@@ -141,7 +137,7 @@ def start_delivery_stream(
 ) -> StreamingQuery:
     """Start the delivery stream; with ``available_now`` it drains the backlog and stops."""
     manifests = (
-        spark.readStream.schema(MANIFEST_SCHEMA)
+        spark.readStream.schema(f"{MANIFEST_SCHEMA}, {BUNDLE}")
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(paths.manifests)
     )

@@ -3,6 +3,7 @@
 import datetime as dt
 import unicodedata
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from frames import diff, spark_rows
@@ -163,3 +164,14 @@ def test_stop_at_any_step_loses_nothing(spark, scratch_dir, monkeypatch, steps):
     _, cur, summary = _batch_results(spark)
     assert diff(spark_rows(ds.read_current(spark, paths)), spark_rows(cur)) is None
     assert diff(spark_rows(ds.read_summary(spark, paths)), spark_rows(summary)) is None
+
+
+def test_deliveries_that_arrive_together_share_files(spark, scratch_dir):
+    paths = _paths(scratch_dir)
+    files = [(n, n, "2024_PU.xlsx", dt.datetime(2025, 1, 5), 100, ["Statistiques"]) for n in range(200)]
+    lines = [(n, n, *_line(n, "2024_PU.xlsx", "2024-12-30", "INDIV", "OTA", 1, n)[2:]) for n in range(201)]
+    ds.land_deliveries(spark.createDataFrame(files, FILES_DDL), spark.createDataFrame(lines, ROWS_DDL), paths)
+    ds.start_delivery_stream(spark, paths).awaitTermination()
+    assert sorted(r.file_id for r in ds.read_stays(spark, paths).collect()) == list(range(200))
+    assert ds.read_summary(spark, paths).count() == 200
+    assert all(len(list(Path(p).rglob("*.parquet"))) < 50 for p in (paths.lines, paths.stays))

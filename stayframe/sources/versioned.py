@@ -5,7 +5,8 @@ keys. Then one small file lists the version that each key now has, and readers f
 newest such list. A run that stops anywhere before that file appears changes nothing, and
 whoever reads meanwhile sees the old rows, whole.
 
-Layout: ``versions/version=<id>/<key>=<value>/`` holds rows, ``lists/number=<n>/`` the
+Layout: ``versions/version=<id>/part=<n>/`` holds rows, dealt by their first key into a fixed
+number of parts, so that files don't multiply with the keys; ``lists/number=<n>/`` holds the
 version of each key. Versions and lists that the newest list does not name are never read
 again; they stay until the owner of the storage removes them. There is one writer at a time.
 """
@@ -13,13 +14,17 @@ again; they stay until the owner of the storage removes them. There is one write
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayframe.sources.tables import clustered_for_write, read_if_exists
 
+PARTS = 64
+
 
 @dataclass
 class VersionedTable:
@@ -33,6 +38,9 @@ class VersionedTable:
     def key_names(self) -> list[str]:
         return [key.split()[0] for key in self.keys.split(", ")]
 
+    def _part(self) -> Column:
+        return F.pmod(F.xxhash64(self.key_names[0]), F.lit(PARTS)).cast("int").alias("part")
+
     def _number(self, spark: SparkSession) -> int:
         lists = read_if_exists(spark, f"{self.path}/lists", f"{self.keys}, version STRING, number BIGINT")
         return lists.agg(F.max("number")).first()[0] or 0
@@ -40,25 +48,28 @@ class VersionedTable:
     def _listed(self, spark: SparkSession, number: int) -> DataFrame:
         return read_if_exists(spark, f"{self.path}/lists/number={number}", f"{self.keys}, version STRING")
 
-    def _load(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        columns = f"{self.schema}, version STRING, {self.keys}"
+    def _load(self, spark: SparkSession, folders: Iterable[str], listed: DataFrame) -> DataFrame:
+        """Of the rows in some folders, those that are of their key's listed version."""
+        columns = f"{self.schema}, {self.keys}"
         if not folders:
             return spark.createDataFrame([], columns)
         base = f"{self.path}/versions"
-        return spark.read.schema(columns).option("basePath", base).parquet(*[f"{base}/{f}" for f in folders])
+        found = spark.read.schema(f"{columns}, version STRING, part INT").option("basePath", base).parquet(*[f"{base}/{f}" for f in folders])
+        return found.join(listed, [*self.key_names, "version"], "left_semi").drop("version", "part")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows as of now."""
         listed = self._listed(spark, self._number(spark))
         # One name for each version still in use, as a listing of the table's folders would give.
         versions = [r.version for r in listed.select("version").distinct().collect()]
-        return self._load(spark, [f"version={v}" for v in versions]).join(listed, [*self.key_names, "version"], "left_semi").drop("version")
+        return self._load(spark, [f"version={v}" for v in versions], listed)
 
     def read_few(self, spark: SparkSession, values: list[int]) -> DataFrame:
-        """The rows with a few values of the first key. Files of others are neither listed nor read."""
-        listed = self._listed(spark, self._number(spark)).where(F.col(self.key_names[0]).isin(values))
-        folders = ["/".join(f"{name}={r[name]}" for name in ["version", *self.key_names]) for r in listed.collect()]
-        return self._load(spark, folders).drop("version")
+        """The rows with some values of the first key. Parts that hold none of them are neither listed nor read."""
+        wanted = spark.createDataFrame(pa.table({self.key_names[0]: pa.array(values, pa.int64())}))
+        listed = self._listed(spark, self._number(spark)).join(wanted, self.key_names[0], "left_semi")
+        parts = listed.select("version", self._part()).distinct().collect()
+        return self._load(spark, [f"version={r.version}/part={r.part}" for r in parts], listed)
 
     def replace(self, rows: DataFrame, keys: DataFrame) -> None:
         """Make ``rows`` the content of all ``keys``; a key without rows is left with none. Other keys stay as they are.
@@ -68,8 +79,8 @@ class VersionedTable:
         spark = rows.sparkSession
         version, number = uuid.uuid4().hex, self._number(spark)
         folder = f"{self.path}/versions/version={version}"
-        columns = self._load(spark, []).drop("version").columns
-        clustered_for_write(rows.select(columns), self.key_names).write.partitionBy(*self.key_names).parquet(folder)
+        columns = spark.createDataFrame([], f"{self.schema}, {self.keys}").columns
+        clustered_for_write(rows.select(*columns, self._part()), ["part"]).write.partitionBy("part").parquet(folder)
         written = read_if_exists(spark, folder, f"{self.schema}, {self.keys}").select(*self.key_names).distinct()
         others = self._listed(spark, number).join(keys, self.key_names, "left_anti")
         self._switch(others.unionByName(written.withColumn("version", F.lit(version))), number + 1)

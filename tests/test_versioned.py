@@ -1,5 +1,7 @@
 """Tables replaced key by key: other keys stay, and only finished replacements are seen."""
 
+from pathlib import Path
+
 import pytest
 
 from stayframe.sources.versioned import VersionedTable
@@ -27,3 +29,11 @@ def test_replacement_covers_whole_keys(spark, scratch_dir, monkeypatch):
     with pytest.raises(InterruptedError):
         table.replace(_rows(spark, (1, 99)), _rows(spark, (1, 0)).select("hotel_id"))
     assert content(table.read(spark)) == [(1, 10), (1, 11), (1, 12), (3, 30)]
+
+
+def test_files_do_not_multiply_with_keys(spark, scratch_dir):
+    table = VersionedTable(scratch_dir, "v INT")
+    rows = spark.range(1000).selectExpr("id AS hotel_id", "1 AS v")
+    table.replace(rows, rows.select("hotel_id"))
+    assert table.read(spark).count() == 1000 and table.read_few(spark, [7, 8]).count() == 2
+    assert len(list(Path(scratch_dir).glob("versions/**/*.parquet"))) < 200

@@ -109,7 +109,9 @@ class DeliveryBatchWriter:
             result = ingest_extracts(batch, read_landed(spark, self.paths.lines, "file_id", batch, LINES_SCHEMA))
             write_batch(result.stays, self.paths.stays, batch_id)
             if self.paths.current:
-                self._update_current(spark, result.stays, batch)
+                # The typed lines are read back as written: nothing is parsed again.
+                written = spark.read.schema(result.stays.schema).parquet(f"{self.paths.stays.rstrip('/')}/ingest_batch={batch_id}")
+                self._update_current(spark, written, batch)
             q = self.paths.quarantine.rstrip("/")
             write_batch(result.rejected_files, f"{q}/rejected_files", batch_id)
             write_batch(result.bad_lines, f"{q}/bad_lines", batch_id)

@@ -2,13 +2,13 @@
 
 Landing layout:
 
-* ``<landing>/cells/upload_id=<id>/`` holds the sheet's cells (ledger_cells
-  columns except ``upload_id``), written first;
+* ``<landing>/cells/`` holds the sheets' cells (ledger_cells columns), in a folder
+  for each bundle or upload (see :mod:`stayframe.streaming.landing`), written first;
 * ``<landing>/uploads/`` receives the upload's manifest row (ledger_uploads
-  columns) once its cells are complete.
+  columns and ``bundle``) once its cells are complete.
 
 Each micro-batch reads only its own uploads' folders of cells, types them, and writes the rows into its own ``ingest_batch``
-partition of the ledger table by dynamic overwrite, so a retried batch
+folder of the ledger table, so a retried batch
 replaces itself and nothing is loaded twice. A sheet uploaded twice under two
 upload ids is loaded twice, as two uploads.
 """
@@ -18,11 +18,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayframe.sources.ledger import ingest_ledgers
-from stayframe.sources.tables import clustered_for_write, read_partitions
+from stayframe.streaming.deliveries import write_batch
+from stayframe.streaming.landing import BUNDLE, arrivals, land, read_landed
 
 UPLOAD_SCHEMA = (
     "upload_id BIGINT, hotel_id BIGINT, file_name STRING, uploaded_at TIMESTAMP, file_format STRING, "
@@ -51,6 +51,11 @@ class LedgerStreamPaths:
         return f"{self.landing.rstrip('/')}/cells"
 
 
+def land_uploads(uploads: DataFrame, cells: DataFrame, paths: LedgerStreamPaths) -> None:
+    """Hand sheets that arrive together to the stream; of ``cells``, only theirs are taken."""
+    land(uploads, cells, "upload_id", paths.uploads, paths.cells)
+
+
 class LedgerBatchWriter:
     """foreachBatch handler: type a batch of uploaded sheets and append them once."""
 
@@ -59,24 +64,13 @@ class LedgerBatchWriter:
 
     def __call__(self, uploads: DataFrame, batch_id: int) -> None:
         spark = uploads.sparkSession
-        batch = uploads.dropDuplicates(["upload_id"])
-        ids = [r.upload_id for r in batch.select("upload_id").collect()]  # one number for each sheet of the batch
-        result = ingest_ledgers(batch, read_partitions(spark, self.paths.cells, "upload_id", ids, CELLS_SCHEMA))
-        tag = F.lit(batch_id).cast("bigint")
-        (
-            clustered_for_write(result.rows.withColumn("ingest_batch", tag), ["hotel_id", "ingest_batch"])
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("hotel_id", "ingest_batch")
-            .parquet(self.paths.ledger)
-        )
-        (
-            result.rejected.withColumn("ingest_batch", tag)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("ingest_batch")
-            .parquet(self.paths.quarantine)
-        )
+        batch = arrivals(uploads, "upload_id").persist()
+        try:
+            result = ingest_ledgers(batch, read_landed(spark, self.paths.cells, "upload_id", batch, CELLS_SCHEMA))
+            write_batch(result.rows, self.paths.ledger, batch_id)
+            write_batch(result.rejected, self.paths.quarantine, batch_id)
+        finally:
+            batch.unpersist()
 
 
 def start_ledger_stream(
@@ -84,7 +78,7 @@ def start_ledger_stream(
 ) -> StreamingQuery:
     """Start the upload stream; with ``available_now`` it drains the backlog and stops."""
     uploads = (
-        spark.readStream.schema(UPLOAD_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(paths.uploads)
+        spark.readStream.schema(f"{UPLOAD_SCHEMA}, {BUNDLE}").option("maxFilesPerTrigger", max_files_per_trigger).parquet(paths.uploads)
     )
     writer = uploads.writeStream.foreachBatch(LedgerBatchWriter(paths)).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

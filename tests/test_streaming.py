@@ -14,6 +14,7 @@ from stayframe.operators.reports import monthly_summary
 from stayframe.sources.extracts import STAY_COLUMNS, ingest_extracts
 from stayframe.sources.versioned import VersionedTable
 from stayframe.streaming import deliveries as ds
+from stayframe.streaming import ledgers as ls
 
 FILES_DDL = (
     "file_id BIGINT, hotel_id BIGINT, file_name STRING, received_at TIMESTAMP, byte_size BIGINT, sheet_names ARRAY<STRING>"
@@ -175,3 +176,15 @@ def test_deliveries_that_arrive_together_share_files(spark, scratch_dir):
     assert sorted(r.file_id for r in ds.read_stays(spark, paths).collect()) == list(range(200))
     assert ds.read_summary(spark, paths).count() == 200
     assert all(len(list(Path(p).rglob("*.parquet"))) < 50 for p in (paths.lines, paths.stays))
+
+
+def test_sheets_that_arrive_together_share_files(spark, scratch_dir):
+    paths = ls.LedgerStreamPaths(*[f"{scratch_dir}/{name}" for name in ("landing", "ledger", "quarantine", "checkpoint")])
+    uploads = [(n, n, "x.csv", dt.datetime(2025, 1, 5), "csv", ["Date", "Revenue", "Cost"]) for n in range(100)]
+    cells = [(n, 1, c, text) for n in range(101) for c, text in enumerate(("2025-01-01", "10", "4"), 1)]
+    ls.land_uploads(
+        spark.createDataFrame(uploads, ls.UPLOAD_SCHEMA), spark.createDataFrame(cells, f"upload_id BIGINT, {ls.CELLS_SCHEMA}"), paths
+    )
+    ls.start_ledger_stream(spark, paths).awaitTermination()
+    assert sorted((r.upload_id, r.ebitda) for r in ls.read_ledger(spark, paths).collect()) == [(n, 6.0) for n in range(100)]
+    assert all(len(list(Path(p).rglob("*.parquet"))) < 50 for p in (paths.cells, paths.ledger))

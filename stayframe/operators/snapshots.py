@@ -214,19 +214,21 @@ def redelivery_detection(files: DataFrame, rows: DataFrame) -> DataFrame:
 def extract_quality_report(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Per delivery: acceptance and counts of faulty lines.
 
-    Lines are first grouped by their full content with a count, which yields
-    the repeats and shrinks the data before any per-line parsing.
+    Lines are first grouped by a 128-bit hash of their full content with a count,
+    which yields the repeats. A task so holds a few numbers for each line, not its texts.
     """
-    grouped = rows.groupBy(*["file_id", *LINE_COLUMNS]).agg(F.count(F.lit(1)).alias("c"))
-    day = parse_day_text(F.col("day"))
-    ok = day.isNotNull()
     type_blank = F.col("type_1").isNull() | (F.length(strip_ws(F.col("type_1"))) == 0)
     negative = (F.col("nbre_ch") < 0) | (F.col("ca_chambre") < 0)
-    per_file = grouped.withColumn("_day", day).groupBy("file_id").agg(
+    grouped = rows.groupBy("file_id", *[_line_hash(LINE_COLUMNS, salt).alias(f"_{salt}") for salt in ("a", "b")]).agg(
+        F.count(F.lit(1)).alias("c"), F.max(parse_day_text(F.col("day"))).alias("_day"),
+        F.max(type_blank).alias("_blank"), F.max(F.coalesce(negative, F.lit(False))).alias("_negative"),
+    )
+    ok = F.col("_day").isNotNull()
+    per_file = grouped.groupBy("file_id").agg(
         F.sum("c").alias("n_lines"),
         sum0(F.when(~ok, F.col("c"))).alias("n_bad_day"),
-        sum0(F.when(ok & type_blank, F.col("c"))).alias("n_null_type"),
-        sum0(F.when(ok & F.coalesce(negative, F.lit(False)), F.col("c"))).alias("n_negative"),
+        sum0(F.when(ok & F.col("_blank"), F.col("c"))).alias("n_null_type"),
+        sum0(F.when(ok & F.col("_negative"), F.col("c"))).alias("n_negative"),
         sum0(F.when(ok, F.col("c") - 1)).alias("n_repeated"),
         F.min("_day").alias("min_day"),
         F.max("_day").alias("max_day"),

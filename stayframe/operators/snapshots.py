@@ -117,12 +117,14 @@ def pickup_pace(stays: DataFrame) -> DataFrame:
 def extract_overlap_audit(stays: DataFrame) -> DataFrame:
     """How much stacking overlapping extracts overstates rooms and revenue against the current view.
 
-    One pass: lines are flagged as current by the (hotel, day) window, summed
-    per hotel, day and delivery, then per hotel and day, then per hotel. The
-    later aggregations run on data already clustered by hotel and day.
+    One pass: lines are summed per hotel, day and delivery before the (hotel, day)
+    window flags the current ones, so no task sorts lines; then they are summed per
+    hotel and day, then per hotel. The later aggregations run on data already
+    clustered by hotel and day.
     """
     w = Window.partitionBy(HOTEL, "day")
-    flagged = stays.withColumn(
+    sums = stays.groupBy(HOTEL, "day", *ORDER).agg(sum0(F.col("n_rooms")).alias("n_rooms"), money_sum0(F.col("ca_room")).alias("ca_room"))
+    flagged = sums.withColumn(
         "_current", F.col("file_id") == F.max(F.struct(*ORDER)).over(w).getField("file_id")
     )
     per_file = flagged.groupBy(HOTEL, "day", "file_id").agg(

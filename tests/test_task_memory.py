@@ -11,3 +11,8 @@ def test_quality_report_groups_by_numbers_only(spark, data_root):
     groupings = [line for line in _plan(pq.extract_quality_report(spark, f"{data_root}/sf0.001")).splitlines() if "Aggregate [" in line]
     assert len(groupings) == 2
     assert not any("source_file#" in line.split("Aggregate [")[1].split("]")[0] for line in groupings)
+
+
+def test_overlap_audit_sums_lines_before_it_sorts_them(spark, data_root):
+    for below in _plan(pq.extract_overlap_audit(spark, f"{data_root}/sf0.001")).split("Window [")[1:]:
+        assert below.index("Aggregate [") < below.index("Join ")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayframe.functions.numbers import money_sum0, ratio, sum0
-from stayframe.operators.current import newest_lines
+from stayframe.operators.current import DELIVERY_ORDER, newest_lines
 from stayframe.sources.versioned import VersionedTable
 
 HOTEL = "hotel_id"
@@ -16,13 +16,15 @@ FIGURES = ("rooms", "customers", "revenue")
 HORIZONS = (1, 2, 3)
 
 
-def _versions(stays: DataFrame, segment: list[str]) -> DataFrame:
-    """Runs of equal figures per hotel, day and ``segment`` over the snapshots that hold the day.
+def version_history(stays: DataFrame) -> DataFrame:
+    """Every version of each stay day's segments, with the dates between which it was the known one.
 
-    ``valid_from`` and ``last_seen`` are the run's first and last snapshot date, ``valid_to``
-    that of the snapshot which ended it.
+    A snapshot replaces all that was known of the days it holds, so a segment that it lacks
+    ends there. Of several deliveries of one snapshot only the last received counts. A
+    version is known from ``valid_from`` until the day before ``valid_to``; the current ones
+    have no ``valid_to``. ``stays`` holds the lines of all deliveries.
     """
-    day = [HOTEL, "day"]
+    day, segment = [HOTEL, "day"], ["type", "sous_type"]
     sums = stays.groupBy(*day, "snapshot_date", "received_at", "file_id", *segment).agg(
         sum0(F.col("n_rooms")).alias("rooms"), sum0(F.col("n_customers")).alias("customers"), money_sum0(F.col("ca_room")).alias("revenue")
     )
@@ -37,21 +39,11 @@ def _versions(stays: DataFrame, segment: list[str]) -> DataFrame:
     for name in FIGURES:
         goes_on &= before(name) == F.col(name)
     runs = timed.withColumn("starts", F.when(goes_on, 0).otherwise(1)).withColumn("run", F.sum("starts").over(series))
-    return runs.groupBy(*day, *segment, "run").agg(
+    versions = runs.groupBy(*day, *segment, "run").agg(
         F.min("snapshot_date").alias("valid_from"), F.max_by("next", "snapshot_date").alias("valid_to"),
-        *[F.first(name).alias(name) for name in FIGURES], F.max("snapshot_date").alias("last_seen"),
+        *[F.first(name).alias(name) for name in FIGURES],
     )
-
-
-def version_history(stays: DataFrame) -> DataFrame:
-    """Every version of each stay day's segments, with the dates between which it was the known one.
-
-    A snapshot replaces all that was known of the days it holds, so a segment that it lacks
-    ends there. Of several deliveries of one snapshot only the last received counts. A
-    version is known from ``valid_from`` until the day before ``valid_to``; the current ones
-    have no ``valid_to``. ``stays`` holds the lines of all deliveries.
-    """
-    return _versions(stays, ["type", "sous_type"]).select(HOTEL, "day", "type", "sous_type", "valid_from", "valid_to", *FIGURES)
+    return versions.select(*day, *segment, "valid_from", "valid_to", *FIGURES)
 
 
 def known_on(history: DataFrame, date: dt.date | str) -> DataFrame:
@@ -83,51 +75,65 @@ def forecast_backtest(stays: DataFrame, base_growth: float = 0.05, trailing_days
     ended. ``monthly`` is the same month a year earlier, else the month's mean over years,
     plus ``base_growth``; ``daily`` is the mean of the last ``trailing_days`` days with stays.
 
-    A day's versions are few, so each is spread over the month ends at which it was known;
-    a current one also goes to the month ends whose forecasts it is compared with.
+    Deliveries count only by what they changed between two month ends, so a hotel's rows
+    are bounded by its days and months. Month ends share the months' sums; single days go
+    only to those at which they may be among the last ``trailing_days``.
     """
-    versions = _versions(stays, []).withColumn("latest", F.max("last_seen").over(Window.partitionBy(HOTEL)))
     month = F.trunc("day", "month")
-    # The months whose last day falls from a date on, and before one.
-    first = F.least(F.trunc(F.greatest("valid_from", "day"), "month"), F.when(F.col("valid_to").isNull(), F.add_months(month, -max(HORIZONS))))
-    closed = F.trunc(F.date_add("latest", 1), "month")
-    last = F.add_months(F.least(F.trunc("valid_to", "month"), F.add_months(closed, -1)), -1)
-    made_in = F.explode(F.when(first <= last, F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))))
-    spread = versions.select(HOTEL, "day", "revenue", "valid_from", "valid_to", closed.alias("closed"), made_in.alias("made_in"))
-    end = F.last_day("made_in")
-    known = (F.col("valid_from") <= end) & (F.col("day") <= end)
-    to_come = F.col("valid_to").isNull() & (F.col("day") > end)
-    recent = Window.partitionBy(HOTEL, "made_in", "known").orderBy(F.col("day").desc())
-    days = spread.withColumn("known", known).where(F.col("known") | to_come).withColumn("nth", F.row_number().over(recent))
-
-    is_recent = F.col("known") & (F.col("nth") <= trailing_days)
-    months = days.groupBy(HOTEL, "made_in", "closed", "known", month.alias("month")).agg(
-        F.sum("revenue").alias("revenue"), F.sum(F.when(is_recent, F.col("revenue"))).alias("recent"), F.count(F.when(is_recent, 1)).alias("n_recent")
+    delivered = stays.groupBy(HOTEL, "day", *DELIVERY_ORDER).agg(money_sum0(F.col("ca_room")).alias("revenue"))
+    # ``since``: the first month at whose end the day was past and the figure known.
+    # Shuffled between the two groupings, so that no task holds the memory of both.
+    figures = delivered.repartition(HOTEL, "day").groupBy(HOTEL, "day", F.greatest(month, F.trunc("snapshot_date", "month")).alias("since")).agg(
+        F.max_by("revenue", F.struct(*DELIVERY_ORDER)).alias("revenue"), F.max("snapshot_date").alias("seen")
+    )
+    def beside(figure: Column, at: Column, name: str) -> Column:
+        """A field of the figure at a place, if it is of the same day."""
+        return F.when(F.get("figures", at)["day"] == figure["day"], F.get("figures", at)[name])
+
+    # One row per hotel and month, with all figures that its days ever had at a month's end.
+    of_months = figures.repartition(HOTEL).groupBy(HOTEL, month.alias("month")).agg(
+        F.sort_array(F.collect_list(F.struct("day", "since", "revenue"))).alias("figures"), F.max("seen").alias("seen")
+    ).withColumn("figures", F.transform("figures", lambda f, at: F.struct(
+        f["day"].alias("day"), f["since"].alias("since"), f["revenue"].alias("revenue"),
+        beside(f, at + 1, "since").alias("until"), beside(f, at - 1, "revenue").alias("before"),
+    )))
+    first = F.filter("figures", lambda f: f["before"].isNull())
+    in_order = Window.partitionBy(HOTEL).orderBy("month")
+    # Once ``trailing_days`` days of the next months are known, a month's own are not among the last any more.
+    next_months = [in_order.rowsBetween(1, 2**i) for i in range(trailing_days.bit_length() + 1)]
+    passed = [F.when(F.sum("n_days").over(w) >= trailing_days, F.max("complete").over(w)) for w in next_months]
+    each = of_months.withColumns({"n_days": F.size(first), "complete": F.array_max(first["since"])}).select(
+        HOTEL, "month", "figures", F.array_min(F.array(*passed)).alias("passed"),
+        F.trunc(F.date_add(F.max("seen").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)), 1), "month").alias("closed"),
+    ).select(HOTEL, "month", "closed", "passed", F.inline("figures"))
+
+    last = F.add_months(F.least("until", "passed", F.add_months("closed", -1)), -1)
+    made_in = F.explode(F.when(F.col("since") <= last, F.sequence("since", last, F.expr("INTERVAL 1 MONTH"))))
+    latest_first = Window.partitionBy(HOTEL, "made_in").orderBy(F.col("day").desc())
+    recent = each.select(HOTEL, "day", "revenue", made_in.alias("made_in")).withColumn("nth", F.row_number().over(latest_first))
+    means = recent.where(F.col("nth") <= trailing_days).groupBy(HOTEL, "made_in").agg(ratio(F.sum("revenue"), F.count("*")).alias("mean"))
+
+    change = F.col("revenue") - F.coalesce("before", F.lit(0))
+    changes = each.where("month < closed").groupBy(HOTEL, "closed", "month", "since").agg(F.sum(change).alias("change"))
+    of_month = Window.partitionBy(HOTEL, "month").orderBy("since")
+    months = changes.select(
+        HOTEL, "month", "closed", "since", F.lead("since").over(of_month).alias("until"), F.sum("change").over(of_month).alias("revenue"),
+        F.sum("change").over(of_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("current"),
     )
-    aggs = [F.sum("recent").alias("recent"), F.sum("n_recent").alias("n_recent")]
-    for k in HORIZONS:
-        target = F.add_months("made_in", k)
-        same = F.col("known") & (F.month("month") == F.month(target))
-        aggs += [
-            F.max(F.when(~F.col("known") & (F.col("month") == target), F.col("revenue"))).alias(f"actual_{k}"),
-            F.coalesce(
-                F.max(F.when(same & (F.col("month") == F.add_months(target, -12)), F.col("revenue"))).cast("double"),
-                F.avg(F.when(same, F.col("revenue").cast("double"))), F.lit(0.0),
-            ).alias(f"base_{k}"),
-        ]
-    made = months.groupBy(HOTEL, "made_in", "closed").agg(*aggs).where("n_recent > 0")
-    forecasts = [
-        F.struct(
-            F.lit(method).alias("method"), F.lit(k).alias("horizon"), F.add_months("made_in", k).alias("month"),
-            forecast(k).alias("forecast"), F.col(f"actual_{k}").alias("actual"),
-        )
-        for k in HORIZONS
-        for method, forecast in {
-            "monthly": lambda k: F.col(f"base_{k}") * (1.0 + base_growth),
-            "daily": lambda k: ratio(F.col("recent"), F.col("n_recent")) * F.dayofmonth(F.last_day(F.add_months("made_in", k))),
-        }.items()
-    ]
-    compared = made.select(HOTEL, "closed", F.inline(F.array(*forecasts))).where(F.col("actual").isNotNull() & (F.col("month") < F.col("closed")))
+    # A month is compared with forecasts of itself, and a base of those of the same month in later years.
+    target = F.explode(F.sequence("month", F.add_months("closed", -1), F.expr("INTERVAL 12 MONTH"))).alias("target")
+    pairs = months.select("*", target).select("*", F.explode(F.array(*map(F.lit, HORIZONS))).alias("horizon"))
+    pairs = pairs.withColumn("made_in", F.add_months("target", -F.col("horizon")))
+    known = F.when((F.col("since") <= F.col("made_in")) & (F.col("until").isNull() | (F.col("until") > F.col("made_in"))), F.col("revenue"))
+    made = pairs.groupBy(HOTEL, "made_in", "horizon", "target").agg(
+        F.max(F.when(F.col("month") == F.col("target"), F.col("current"))).alias("actual"),
+        F.coalesce(
+            F.max(F.when(F.col("month") == F.add_months("target", -12), known)).cast("double"), F.avg(known.cast("double")), F.lit(0.0)
+        ).alias("base"),
+    ).where("actual IS NOT NULL").join(means, [HOTEL, "made_in"])
+    forecasts = {"monthly": F.col("base") * (1.0 + base_growth), "daily": F.col("mean") * F.dayofmonth(F.last_day("target"))}
+    methods = F.array(*[F.struct(F.lit(method).alias("method"), forecast.alias("forecast")) for method, forecast in forecasts.items()])
+    compared = made.select(HOTEL, "horizon", "actual", F.inline(methods))
     totals = compared.groupBy(HOTEL, "method", "horizon").agg(
         F.count("*").alias("n_months"), F.sum("forecast").alias("forecast_revenue"), F.sum("actual").cast("decimal(28,2)").alias("actual_revenue"),
         F.sum(F.abs(F.col("forecast") - F.col("actual").cast("double"))).alias("error"),

@@ -79,6 +79,24 @@ def test_backtest_knows_only_what_was_known(spark):
     assert (found.forecast_revenue, found.error_pct, found.bias_pct) == (0.0, 100.0, -100.0)
 
 
+def test_backtest_finds_the_last_days_among_few_and_late_ones(spark):
+    at = lambda month, day: dt.date(2025, month, day)
+    stays = spark.createDataFrame(
+        [
+            line(1, at(1, 31), at(1, 5), 1, 31), line(1, at(1, 31), at(1, 9), 1, 62),
+            line(2, at(4, 30), at(2, 3), 1, 280),  # delivered two months late
+            line(3, at(3, 31), at(3, 8), 1, 310), line(4, at(4, 30), at(3, 8), 1, 620),  # corrected in April
+            line(5, at(5, 31), at(5, 1), 1, 100),
+        ],
+        LINES,
+    )
+    found = {r.horizon: r for r in history.forecast_backtest(stays, trailing_days=2).where("method = 'daily'").collect()}
+    # January's end knows 31 and 62; February's the same; March's 62 and 310; April's 280 and 620.
+    assert {k: (r.n_months, r.forecast_revenue, r.actual_revenue) for k, r in found.items()} == {
+        1: (3, 46.5 * 28 + 46.5 * 31 + 450 * 31, 280 + 620 + 100), 2: (2, 46.5 * 31 + 186 * 31, 620 + 100), 3: (1, 46.5 * 31, 100),
+    }
+
+
 def test_report_to_date_leaves_bookings_out(spark):
     day = dt.date(2024, 2, 29)
     lines = [line(1, day, day, 4, 400), line(1, day, dt.date(2024, 3, 1), 9, 900), line(1, day, dt.date(2023, 2, 28), 2, 100), line(1, day, dt.date(2024, 1, 5), 1, 50)]
